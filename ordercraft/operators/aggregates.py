@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordercraft.functions.money import MONEY_TOTAL
@@ -73,3 +73,41 @@ def fill_with_medians(df: DataFrame, cols: list[str]) -> DataFrame:
 def count_where(df: DataFrame, predicates: dict[str, Column]) -> DataFrame:
     """One row: how many rows meet each predicate (nulls count as false)."""
     return df.agg(*[F.count_if(F.coalesce(p, F.lit(False))).alias(n) for n, p in predicates.items()])
+
+
+def grouped_median(df: DataFrame, keys: list[str], value: str, buckets: int = 64,
+                   accuracy: int = 10000) -> DataFrame:
+    """Exact median of ``value`` per group without holding a group in one place.
+
+    1. A quantile sketch per group gives ``buckets - 1`` cut points.
+    2. Each value is assigned a bucket; bucket counts and their running sums
+       locate the one or two buckets that hold the middle ranks.
+    3. Only the values of those buckets are counted by value, and running
+       counts over the distinct values find the middle value(s).
+
+    With an even count the median is the mean of the two middle values.
+    Memory per task is bounded by the sketch and by one bucket's distinct
+    values, never by a whole group.
+    """
+    v = df.select(*keys, F.col(value).cast("double").alias("__v")).where(F.col("__v").isNotNull())
+    probs = [i / buckets for i in range(1, buckets)]
+    bounds = v.groupBy(*keys).agg(F.percentile_approx("__v", probs, accuracy).alias("__bounds"),
+                                  F.count(F.lit(1)).alias("__n"))
+    vb = v.join(bounds, keys).withColumn("__b", F.size(F.filter("__bounds", lambda b: b < F.col("__v"))))
+    counts = vb.groupBy(*keys, "__b", "__n").agg(F.count(F.lit(1)).alias("__c"))
+    by_bucket = Window.partitionBy(*keys).orderBy("__b")
+    cum = counts.withColumn("__hi", F.sum("__c").over(by_bucket)).withColumn("__lo", F.col("__hi") - F.col("__c"))
+    k1 = F.floor((F.col("__n") + 1) / 2)
+    k2 = F.floor(F.col("__n") / 2) + 1
+    lo, hi = F.col("__lo"), F.col("__hi")
+    need = cum.where(((k1 > lo) & (k1 <= hi)) | ((k2 > lo) & (k2 <= hi))).select(*keys, "__b", "__lo", "__n")
+    per_value = vb.select(*keys, "__b", "__v").join(need, keys + ["__b"]) \
+        .groupBy(*keys, "__b", "__lo", "__n", "__v").agg(F.count(F.lit(1)).alias("__c"))
+    by_value = Window.partitionBy(*keys, "__b").orderBy("__v")
+    ranked = per_value.withColumn("__hi", F.col("__lo") + F.sum("__c").over(by_value)) \
+        .withColumn("__start", F.col("__hi") - F.col("__c"))
+    start, end = F.col("__start"), F.col("__hi")
+    picked = ranked.groupBy(*keys).agg(
+        F.max(F.when((k1 > start) & (k1 <= end), F.col("__v"))).alias("__a"),
+        F.max(F.when((k2 > start) & (k2 <= end), F.col("__v"))).alias("__z"))
+    return picked.select(*keys, ((F.col("__a") + F.col("__z")) / 2).alias("median"))
