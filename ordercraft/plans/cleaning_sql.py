@@ -21,3 +21,14 @@ FROM rev r LEFT JOIN clean_payments p ON p.order_id = r.order_id"""
 TRANSLATE_CATEGORIES_SQL = with_ctes(CLEAN_PRODUCTS) + """
 SELECT p.*, t.product_category_name_english
 FROM clean_products p LEFT JOIN category_translation t ON t.product_category_name = p.product_category_name"""
+
+# A merge of later batches keyed by order id ends with one cleaned row per order.
+UPSERT_CLEAN_ORDERS_SQL = with_ctes(CLEAN_ORDERS) + """
+SELECT * EXCLUDE (r) FROM (SELECT *, row_number() OVER (PARTITION BY order_id) AS r FROM clean_orders) WHERE r = 1"""
+
+EXPORT_CLEAN_CSV_SQL = with_ctes(CLEAN_CUSTOMERS, CLEAN_ORDERS, CLEAN_PRODUCTS, CLEAN_ITEMS, CLEAN_PAYMENTS,
+                                 CLEAN_REVIEWS, CLEAN_SELLERS) + "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {cte}"
+    for name, cte in [("customers", "clean_customers"), ("orders", "clean_orders"), ("products", "clean_products"),
+                      ("order_items", "clean_items"), ("payments", "clean_payments"), ("reviews", "clean_reviews"),
+                      ("sellers", "clean_sellers")])
