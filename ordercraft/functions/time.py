@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 # before the cast, which itself rejects impossible dates such as Feb 30.
 TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$"
 
-_EPOCH = "1970-01-01 00:00:00"
+EPOCH = "1970-01-01 00:00:00"
 
 
 def _c(col: Column | str) -> Column:
@@ -71,11 +71,11 @@ def to_instant(ts: Column | str) -> Column:
     Structured Streaming needs ``timestamp`` event times; this mapping keeps
     window boundaries on the zone-free clock whatever the session zone.
     """
-    micros = (seconds_between(ts, F.lit(_EPOCH).cast("timestamp_ntz")) * 1000000).cast("long")
+    micros = (seconds_between(ts, F.lit(EPOCH).cast("timestamp_ntz")) * 1000000).cast("long")
     return F.timestamp_micros(micros)
 
 
 def from_instant(ts: Column | str) -> Column:
     """Inverse of :func:`to_instant`."""
     secs = (F.unix_micros(_c(ts)) / F.lit(1000000)).cast("decimal(24,6)")
-    return F.lit(_EPOCH).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), secs)
+    return F.lit(EPOCH).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), secs)

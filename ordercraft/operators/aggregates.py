@@ -8,6 +8,17 @@ from pyspark.sql import functions as F
 from ordercraft.functions.money import MONEY_TOTAL
 
 
+def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add every column of ``one_row`` (a global aggregate, so exactly one
+    row) to each row of ``df``.
+
+    The values come from one scalar subquery that runs once and reaches every
+    task as a constant, so no rows are joined or paired.
+    """
+    s = one_row.select(F.struct(*[F.col(f"`{c}`") for c in one_row.columns]).alias("__s")).scalar()
+    return df.withColumn("__s", s).withColumns({c: F.col("__s").getField(c) for c in one_row.columns}).drop("__s")
+
+
 def sum_by_key(df: DataFrame, key: str, value: Column | str, alias: str) -> DataFrame:
     """Exact sum per key: null keys are dropped and an all-null group gives 0.
 
@@ -60,11 +71,11 @@ def approx_column_medians(df: DataFrame, cols: list[str], accuracy: int = 10000)
 def fill_with_medians(df: DataFrame, cols: list[str]) -> DataFrame:
     """Replace null and NaN in ``cols`` by each column's exact median.
 
-    The medians are a one-row table, so the cross join is a broadcast of a
-    single row; an all-missing column stays null.
+    The medians are a one-row table added as constants; an all-missing
+    column stays null.
     """
     medians = column_medians(df, cols).select([F.col(c).alias(f"__median_{c}") for c in cols])
-    joined = df.crossJoin(F.broadcast(medians))
+    joined = with_scalars(df, medians)
     filled = {c: F.coalesce(F.when(~F.isnan(F.col(c)), F.col(c).cast("double")), F.col(f"__median_{c}"))
               for c in cols}
     return joined.withColumns(filled).select(*df.columns)

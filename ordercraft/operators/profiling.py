@@ -9,6 +9,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordercraft.operators.aggregates import with_scalars
+
 
 def _missing(df: DataFrame, name: str) -> Column:
     """Null, or NaN for floating columns."""
@@ -45,7 +47,7 @@ def table_profile(name: str, df: DataFrame) -> DataFrame:
     rank = Window.orderBy(F.desc("null_count"), F.asc("column_position"))
     dup = duplicate_count(df)
     return (null_counts(df).join(F.broadcast(types), "column_name")
-            .crossJoin(F.broadcast(dup))
+            .transform(lambda d: with_scalars(d, dup))
             .select(F.lit(name).alias("table_name"), "column_name", "column_position", "data_type",
                     "row_count", F.lit(len(df.columns)).cast("long").alias("column_count"),
                     "null_count", F.row_number().over(rank).cast("long").alias("null_rank"),
@@ -100,7 +102,7 @@ def check_relationship(child_name: str, child: DataFrame, child_col: str,
                       .cast("long").alias("null_rows"))
     orphan_totals = orphans.agg(F.coalesce(F.sum("__n"), F.lit(0)).cast("long").alias("orphan_rows"),
                                 F.count(F.lit(1)).cast("long").alias("orphan_values"))
-    return totals.crossJoin(orphan_totals).select(
+    return with_scalars(totals, orphan_totals).select(
         F.lit(child_name).alias("child_table"), F.lit(child_col).alias("child_column"),
         F.lit(parent_name).alias("parent_table"), F.lit(parent_col).alias("parent_column"),
         "child_rows", "null_rows", "orphan_rows", "orphan_values")

@@ -4,6 +4,7 @@ audits, reconciliation, delivery checks and the warehouse."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from ordercraft.operators.aggregates import with_scalars
 from ordercraft.plans.cleaning import CleanTables, order_revenue_enriched
 from ordercraft.plans.delivery import delivery_status, late_deliveries
 from ordercraft.plans.quality import audit_cleaned
@@ -45,10 +46,11 @@ def refresh_all(spark: SparkSession, source: str, root: str, resume: bool = True
         validation = wh.current().read("validation")
     else:
         validation = wh.build({name: clean[name] for name in STAGING.values()}, build_id="refresh")
-    return (match.select("matching_orders", "total_orders")
-            .crossJoin(status.select("delivered", "not_delivered"))
-            .crossJoin(late.select("late_deliveries"))
-            .crossJoin(validation.select("staging_revenue", "warehouse_revenue", "order_count")))
+    headline = match.select("matching_orders", "total_orders")
+    for part in (status.select("delivered", "not_delivered"), late.select("late_deliveries"),
+                 validation.select("staging_revenue", "warehouse_revenue", "order_count")):
+        headline = with_scalars(headline, part)
+    return headline
 
 
 def refresh_all_job(spark: SparkSession, source: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ordercraft.functions.money import percent
 from ordercraft.functions.time import is_unparsable
-from ordercraft.operators.aggregates import approx_column_medians
+from ordercraft.operators.aggregates import approx_column_medians, with_scalars
 from ordercraft.operators.profiling import (check_key, check_relationship, duplicate_count, null_counts,
                                             null_patterns, preview, stack_tables, table_profile)
 from ordercraft.plans.cleaning import CleanTables
@@ -38,7 +38,7 @@ def quality_rates(tables: dict[str, DataFrame]) -> DataFrame:
     frames = []
     for name, df in tables.items():
         dup = duplicate_count(df)
-        frames.append(null_counts(df).crossJoin(F.broadcast(dup)).select(
+        frames.append(with_scalars(null_counts(df), dup).select(
             F.lit(name).alias("table_name"), "column_name",
             percent("null_count", "row_count").alias("null_percentage"),
             percent("duplicate_rows", "row_count").alias("duplicate_percentage")))
@@ -130,7 +130,7 @@ def audit_cleaned(cleaned: dict[str, DataFrame]) -> DataFrame:
     frames = []
     for name, df in cleaned.items():
         dup = duplicate_count(df)
-        frames.append(null_counts(df).crossJoin(F.broadcast(dup)).select(
+        frames.append(with_scalars(null_counts(df), dup).select(
             F.lit(name).alias("table_name"), "column_name", "null_count", "duplicate_rows"))
     return stack_tables(frames)
 
@@ -150,7 +150,7 @@ def approx_heavy_sellers(lines: DataFrame, share: float = 0.01, slack: float = 0
     total = lines.agg(F.count(F.lit(1)).alias("__m"))
     counted = lines.join(F.broadcast(cands), "seller_id").groupBy("seller_id") \
         .agg(F.count(F.lit(1)).cast("long").alias("approx_lines"))
-    return counted.crossJoin(F.broadcast(total)).where(F.col("approx_lines") >= F.col("__m") * share) \
+    return with_scalars(counted, total).where(F.col("approx_lines") >= F.col("__m") * share) \
         .select("seller_id", "approx_lines")
 
 
