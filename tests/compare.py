@@ -26,9 +26,7 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, 6)
+        return "NaN" if math.isnan(v) else v
     if isinstance(v, decimal.Decimal):
         return str(v.quantize(decimal.Decimal("0.01"))) if v == v.quantize(decimal.Decimal("0.01")) else str(v)
     if isinstance(v, (dt.datetime, dt.date)):
@@ -45,23 +43,48 @@ def rows_of_duck(con, sql: str) -> tuple[list[str], list[tuple]]:
     return rel.columns, [tuple(_norm(x) for x in r) for r in rel.fetchall()]
 
 
-def _key(row):
-    return tuple((x is None, str(type(x)), str(x)) for x in row)
+def _exact_part(row):
+    """The row with every float replaced by a marker: rows must agree exactly here."""
+    return tuple("<float>" if isinstance(x, float) else x for x in row)
+
+
+def _sort_key(row):
+    return tuple((x is None, str(type(x)), x if isinstance(x, float) else str(x)) for x in row)
+
+
+def _close(r, s) -> bool:
+    for x, y in zip(r, s):
+        if isinstance(x, float) and isinstance(y, float):
+            if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-6):
+                return False
+        elif x != y:
+            return False
+    return True
 
 
 def diff(spark_rows: list[tuple], duck_rows: list[tuple], limit: int = 5) -> list[str]:
-    """Return a list of differences (empty when equal as multisets)."""
-    a, b = sorted(spark_rows, key=_key), sorted(duck_rows, key=_key)
+    """Return a list of differences (empty when equal as multisets).
+
+    Non-float values must match exactly; floats match within a small tolerance,
+    since the two engines may sum in different orders."""
     problems = []
-    if len(a) != len(b):
-        problems.append(f"row count {len(a)} != {len(b)}")
-    sa, sb = {}, {}
-    for r in a:
-        sa[r] = sa.get(r, 0) + 1
-    for r in b:
-        sb[r] = sb.get(r, 0) + 1
-    only_a = [r for r in sa if sa[r] != sb.get(r, 0)]
-    only_b = [r for r in sb if sb[r] != sa.get(r, 0)]
+    if len(spark_rows) != len(duck_rows):
+        problems.append(f"row count {len(spark_rows)} != {len(duck_rows)}")
+    groups_a, groups_b = {}, {}
+    for r in spark_rows:
+        groups_a.setdefault(_exact_part(r), []).append(r)
+    for r in duck_rows:
+        groups_b.setdefault(_exact_part(r), []).append(r)
+    only_a, only_b = [], []
+    for key in set(groups_a) | set(groups_b):
+        a = sorted(groups_a.get(key, []), key=_sort_key)
+        b = sorted(groups_b.get(key, []), key=_sort_key)
+        for r, s in zip(a, b):
+            if not _close(r, s):
+                only_a.append(r)
+                only_b.append(s)
+        only_a.extend(a[len(b):])
+        only_b.extend(b[len(a):])
     for r in only_a[:limit]:
         problems.append(f"spark only: {r}")
     for r in only_b[:limit]:
