@@ -39,15 +39,35 @@ def duplicate_count(df: DataFrame) -> DataFrame:
                       F.coalesce(F.sum(F.col("__n") - 1), F.lit(0)).cast("long").alias("duplicate_rows"))
 
 
+def nulls_and_duplicates(df: DataFrame) -> DataFrame:
+    """One row per column: ``column_name``, ``column_position``, ``null_count``,
+    plus the table's ``row_count`` and ``duplicate_rows``, from one scan.
+
+    The rows are first grouped by every column (partial aggregation runs
+    before the shuffle, so copies collapse early); null counts are then sums
+    of group sizes over the groups where the column is missing.
+    """
+    cols = df.columns
+    groups = df.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias("__n"))
+    n = F.col("__n")
+    wide = groups.agg(
+        F.coalesce(F.sum(n), F.lit(0)).cast("long").alias("row_count"),
+        F.coalesce(F.sum(n - 1), F.lit(0)).cast("long").alias("duplicate_rows"),
+        *[F.coalesce(F.sum(F.when(_missing(df, c), n)), F.lit(0)).alias(f"c{i}") for i, c in enumerate(cols)])
+    stack = ", ".join(f"'{c.replace(chr(39), chr(39) * 2)}', {i + 1}L, c{i}" for i, c in enumerate(cols))
+    return wide.selectExpr("row_count", "duplicate_rows",
+                           f"stack({len(cols)}, {stack}) as (column_name, column_position, null_count)") \
+        .select("column_name", F.col("column_position").cast("long"), F.col("null_count").cast("long"),
+                "row_count", "duplicate_rows")
+
+
 def table_profile(name: str, df: DataFrame) -> DataFrame:
     """Per column: position, type, table rows and columns, nulls, null rank and
     the table's surplus duplicate rows."""
     types = df.sparkSession.createDataFrame(
         [(f.name, f.dataType.simpleString()) for f in df.schema.fields], "column_name string, data_type string")
     rank = Window.orderBy(F.desc("null_count"), F.asc("column_position"))
-    dup = duplicate_count(df)
-    return (null_counts(df).join(F.broadcast(types), "column_name")
-            .transform(lambda d: with_scalars(d, dup))
+    return (nulls_and_duplicates(df).join(F.broadcast(types), "column_name")
             .select(F.lit(name).alias("table_name"), "column_name", "column_position", "data_type",
                     "row_count", F.lit(len(df.columns)).cast("long").alias("column_count"),
                     "null_count", F.row_number().over(rank).cast("long").alias("null_rank"),

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from ordercraft.functions.money import percent
 from ordercraft.functions.time import is_unparsable
 from ordercraft.operators.aggregates import approx_column_medians, with_scalars
-from ordercraft.operators.profiling import (check_key, check_relationship, duplicate_count, null_counts,
-                                            null_patterns, preview, stack_tables, table_profile)
+from ordercraft.operators.profiling import (check_key, check_relationship, null_patterns, nulls_and_duplicates,
+                                            preview, stack_tables, table_profile)
 from ordercraft.plans.cleaning import CleanTables
 from ordercraft.schema import KEYS, PRODUCT_MEASURES, RAW_TABLES, RAW_TIME_COLUMNS, RELATIONSHIPS
 from ordercraft.session import new_run_folder
@@ -37,8 +37,7 @@ def previews(tables: dict[str, DataFrame], n: int = 3) -> DataFrame:
 def quality_rates(tables: dict[str, DataFrame]) -> DataFrame:
     frames = []
     for name, df in tables.items():
-        dup = duplicate_count(df)
-        frames.append(with_scalars(null_counts(df), dup).select(
+        frames.append(nulls_and_duplicates(df).select(
             F.lit(name).alias("table_name"), "column_name",
             percent("null_count", "row_count").alias("null_percentage"),
             percent("duplicate_rows", "row_count").alias("duplicate_percentage")))
@@ -129,8 +128,7 @@ def audit_cleaned(cleaned: dict[str, DataFrame]) -> DataFrame:
     """Nulls per column and surplus duplicate rows of each cleaned table."""
     frames = []
     for name, df in cleaned.items():
-        dup = duplicate_count(df)
-        frames.append(with_scalars(null_counts(df), dup).select(
+        frames.append(nulls_and_duplicates(df).select(
             F.lit(name).alias("table_name"), "column_name", "null_count", "duplicate_rows"))
     return stack_tables(frames)
 
