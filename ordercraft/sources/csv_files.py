@@ -64,3 +64,20 @@ def write_csv(df: DataFrame, path: str) -> None:
 def list_files(spark: SparkSession, folder: str, glob: str) -> DataFrame:
     """Paths of the files in ``folder`` matching ``glob`` (not recursive)."""
     return spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder).select("path")
+
+
+def read_csv_dir(spark: SparkSession, folder: str, types: dict[str, dict[str, str]] | None = None,
+                 glob: str = "*.csv") -> dict[str, DataFrame]:
+    """Each CSV file directly inside ``folder`` as its own table, named by the
+    file name without its extension.
+
+    Only the file paths reach the driver (one short string per file); every
+    table is then an ordinary distributed :func:`read_csv` scan, typed by
+    ``types[name]`` when given.
+    """
+    paths = sorted(r["path"] for r in list_files(spark, folder, glob).collect())
+    tables = {}
+    for path in paths:
+        name = path.rstrip("/").rsplit("/", 1)[-1].rsplit(".", 1)[0]
+        tables[name] = read_csv(spark, path, (types or {}).get(name))
+    return tables
