@@ -129,6 +129,30 @@ def shipping_limit_compliance(items: DataFrame, orders: DataFrame) -> DataFrame:
     return per.withColumn("late_share", F.col("late_handoffs") / F.col("checked_lines"))
 
 
+def category_delivery_lateness(orders: DataFrame, order_items: DataFrame, products: DataFrame) -> DataFrame:
+    """Per product category: orders containing it, how many were delivered,
+    how many arrived a full day or more late, the late share of delivered
+    orders and the mean days late.  An order with lines in several categories
+    counts once in each.
+
+    Orders and lines are reduced to distinct (order, category) pairs before
+    the join, and the per-category aggregation runs partially before its
+    shuffle, so a category holding a large share of orders stays spread.
+    """
+    cats = products.select("product_id", F.col("product_category_name").alias("category")).distinct()
+    order_cats = order_items.select("order_id", "product_id").distinct().join(cats, "product_id") \
+        .select("order_id", "category").distinct()
+    o = orders.select("order_id", DELIVERED, "delivery_delay_days").distinct()
+    late = F.col("delivery_delay_days") > 0
+    per = order_cats.join(o, "order_id").groupBy("category").agg(
+        F.count(F.lit(1)).cast("long").alias("orders"),
+        F.count(DELIVERED).cast("long").alias("delivered"),
+        F.count_if(late).cast("long").alias("late"),
+        F.avg(F.when(late, F.col("delivery_delay_days"))).alias("mean_days_late"))
+    return per.select("category", "orders", "delivered", "late",
+                      percent("late", "delivered").alias("late_percentage"), "mean_days_late")
+
+
 def delivery_status_job(spark: SparkSession, source: str) -> DataFrame:
     return delivery_status(CleanTables.load(spark, source).orders)
 
@@ -167,3 +191,8 @@ def shipping_limit_compliance_job(spark: SparkSession, source: str) -> DataFrame
     c = CleanTables.load(spark, source)
     lines = c.lines().withColumn("shipping_limit_date", parse_timestamp("shipping_limit_date"))
     return shipping_limit_compliance(lines, c.orders)
+
+
+def category_delivery_lateness_job(spark: SparkSession, source: str) -> DataFrame:
+    c = CleanTables.load(spark, source)
+    return category_delivery_lateness(c.orders, c.raw.order_items, c.products)

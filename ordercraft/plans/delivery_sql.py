@@ -2,8 +2,8 @@
 
 from itertools import combinations
 
-from ordercraft.plans.common_sql import (CLEAN_CUSTOMERS, CLEAN_ORDERS, CUSTOMER_STATES, LINES, days, hours, pct,
-                                         ts, with_ctes)
+from ordercraft.plans.common_sql import (CLEAN_CUSTOMERS, CLEAN_ORDERS, CLEAN_PRODUCTS, CUSTOMER_STATES, LINES, days,
+                                         hours, pct, ts, with_ctes)
 
 _DELIVERED = "order_delivered_customer_date"
 _PURCHASE = "order_purchase_timestamp"
@@ -73,3 +73,17 @@ SELECT seller_id, CAST(count(*) AS BIGINT) AS checked_lines,
   CAST(count(*) FILTER (WHERE carrier > lim) AS BIGINT) AS late_handoffs,
   CAST(count(*) FILTER (WHERE carrier > lim) AS DOUBLE) / count(*) AS late_share
 FROM j GROUP BY seller_id"""
+
+CATEGORY_DELIVERY_LATENESS_SQL = with_ctes(CLEAN_ORDERS, CLEAN_PRODUCTS, f"""cats AS (
+  SELECT DISTINCT product_id, product_category_name AS category FROM clean_products),
+oc AS (
+  SELECT DISTINCT i.order_id, c.category
+  FROM (SELECT DISTINCT order_id, product_id FROM order_items) i JOIN cats c ON c.product_id = i.product_id),
+o AS (SELECT DISTINCT order_id, {_DELIVERED} AS delivered, delivery_delay_days AS delay FROM clean_orders),
+b AS (
+  SELECT oc.category, count(*) AS orders, count(o.delivered) AS delivered,
+    count(*) FILTER (WHERE o.delay > 0) AS late, avg(CASE WHEN o.delay > 0 THEN o.delay END) AS mean_days_late
+  FROM oc JOIN o ON o.order_id = oc.order_id GROUP BY oc.category)""") + f"""
+SELECT category, CAST(orders AS BIGINT) AS orders, CAST(delivered AS BIGINT) AS delivered, CAST(late AS BIGINT) AS late,
+  {pct('late', 'delivered')} AS late_percentage, mean_days_late
+FROM b"""
