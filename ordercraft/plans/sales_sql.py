@@ -128,3 +128,13 @@ SELECT o.order_status, CAST(count(*) AS BIGINT) AS orders, CAST(count(lo.order_i
   CAST(count(o.order_delivered_customer_date) AS BIGINT) AS delivered, {money('coalesce(sum(lo.r), 0)')} AS revenue
 FROM clean_orders o LEFT JOIN lo ON lo.order_id = o.order_id LEFT JOIN po ON po.order_id = o.order_id
 GROUP BY o.order_status"""
+
+MONTHLY_SELLER_REVENUE_RANK_SQL = with_ctes(CLEAN_ORDERS, LINES, PURCHASES, """ms AS (
+  SELECT strftime(p.order_purchase_timestamp, '%Y-%m') AS month, l.seller_id, count(*) AS items,
+    coalesce(sum(l.price + l.freight_value), 0) AS revenue
+  FROM lines l JOIN purchases p ON p.order_id = l.order_id GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY month ORDER BY revenue DESC, seller_id) AS rk FROM ms)""") + f"""
+SELECT r.month, r.seller_id, CAST(r.items AS BIGINT) AS items, {money('r.revenue')} AS revenue,
+  CAST(r.rk AS BIGINT) AS revenue_rank, CAST(q.rk AS BIGINT) AS previous_rank, CAST(q.rk - r.rk AS BIGINT) AS rank_change
+FROM r LEFT JOIN r q
+  ON q.seller_id = r.seller_id AND strftime(CAST(q.month || '-01' AS DATE) + INTERVAL 1 MONTH, '%Y-%m') = r.month"""
