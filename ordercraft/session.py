@@ -41,7 +41,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder the cluster names.
 
     ``spark.checkpoint.dir`` is read from the session.  Only when it is unset
-    (a laptop or a test) is a fresh private folder created and registered.
+    and the session runs in local mode (a laptop or a test) is a fresh private
+    folder created and registered; on a cluster an unset folder is an error,
+    since a folder on one machine is not visible to the executors.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -49,6 +51,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on storage every executor can reach")
         configured = tempfile.mkdtemp(prefix="ordercraft-ckpt-", dir=tempfile.gettempdir())
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
