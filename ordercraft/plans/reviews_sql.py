@@ -1,6 +1,7 @@
 """DuckDB reference SQL for the review reports."""
 
-from ordercraft.plans.common_sql import CLEAN_ORDERS, CLEAN_PRODUCTS, hours, ts, with_ctes
+from ordercraft.plans.common_sql import (CLEAN_CUSTOMERS, CLEAN_ORDERS, CLEAN_PRODUCTS, CUSTOMER_STATES, hours, pct,
+                                         ts, with_ctes)
 
 TRIPLES = "t AS (SELECT DISTINCT review_id, order_id, review_score FROM reviews)"
 _STATS = """CAST(count(*) AS BIGINT) AS reviews, avg(review_score) AS mean_score,
@@ -28,3 +29,18 @@ oc AS (
   SELECT DISTINCT i.order_id, c.category
   FROM (SELECT DISTINCT order_id, product_id FROM order_items) i JOIN cats c ON c.product_id = i.product_id)""") + \
     f"SELECT oc.category, {_STATS} FROM t JOIN oc ON oc.order_id = t.order_id GROUP BY oc.category"
+
+REVIEW_ANSWER_SLA_BY_STATE_SQL = with_ctes(CLEAN_ORDERS, CLEAN_CUSTOMERS, CUSTOMER_STATES, f"""r AS (
+  SELECT DISTINCT review_id, order_id, {ts('review_creation_date')} AS c, {ts('review_answer_timestamp')} AS a
+  FROM reviews),
+h AS (SELECT order_id, {hours('a', 'c')} AS h FROM r WHERE c IS NOT NULL AND a IS NOT NULL),
+os AS (
+  SELECT o.order_id, min(s.customer_state) AS customer_state
+  FROM (SELECT DISTINCT order_id, customer_id FROM clean_orders) o
+  JOIN customer_states s ON s.customer_id = o.customer_id GROUP BY o.order_id),
+b AS (
+  SELECT os.customer_state, count(*) AS n, count(*) FILTER (WHERE h.h <= 48) AS w, avg(h.h) AS mean_answer_hours
+  FROM h JOIN os ON os.order_id = h.order_id GROUP BY os.customer_state)""") + f"""
+SELECT customer_state, CAST(n AS BIGINT) AS answered_reviews, CAST(w AS BIGINT) AS within_sla,
+  {pct('w', 'n')} AS within_sla_percentage, mean_answer_hours
+FROM b"""
