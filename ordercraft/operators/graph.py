@@ -1,43 +1,58 @@
-"""Connected components of a bipartite graph by label propagation."""
+"""Connected components by hooking and pointer jumping."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordercraft.session import ensure_checkpoint_dir
 
-def bipartite_components(edges: DataFrame, left: str, right: str, max_iterations: int = 100,
-                         checkpoint: bool = True) -> tuple[DataFrame, DataFrame]:
-    """Label every node with the smallest ``right`` id of its component.
 
-    ``edges`` holds (left, right) pairs.  Each round gives a left node the
-    smallest label among its right neighbours, then a right node the
-    smallest label among its left neighbours, and finally jumps each right
-    label to that label's own label, which shortens long chains.  Rounds
-    repeat until no label changes.  Every round ends with a reliable
-    checkpoint, so lineage stays short and a lost executor recomputes one
-    round only.  Returns (left labels, right labels) with columns
-    ``node_id``, ``label``.
+def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
+    """Label every node of an undirected graph with the smallest node id it
+    can reach; returns ``node``, ``component``.
+
+    A node's label always names a node of its own component.  In each round a
+    node learns the smallest label among its neighbours, passes it on to the
+    node its old label names (so whole groups merge at once), and then takes
+    over the label of the node it points to.  Rounds repeat until no label
+    changes; their number grows with the logarithm of the longest path, not
+    with its length.  Every round ends in a reliable checkpoint, so lineage
+    stays short and a lost executor costs one round.
+
+    Nodes that appear only in an edge to themselves keep their own id; edges
+    with a null end are ignored; an empty edge list gives an empty result.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    pairs = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).dropna()
+    both = pairs.union(pairs.select("v", "u")).distinct().checkpoint()
+    labels = both.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("low")) \
+        .select("node", F.least("node", "low").alias("label"))
+    while True:
+        near = both.join(labels.select(F.col("node").alias("v"), "label"), "v") \
+            .groupBy(F.col("u").alias("node")).agg(F.min("label").alias("low"))
+        seen = labels.join(near, "node").select("node", "label", F.least("label", "low").alias("low"))
+        told = seen.select("node", "low", F.col("label").alias("old")) \
+            .unionByName(seen.select(F.col("label").alias("node"), "low"), allowMissingColumns=True)
+        hooked = told.groupBy("node").agg(F.min("low").alias("label"), F.max("old").alias("old"))
+        target = hooked.select(F.col("node").alias("label"), F.col("label").alias("next"))
+        labels = hooked.join(target, "label").select("node", F.col("next").alias("label"), "old").checkpoint()
+        if labels.where("label <> old").isEmpty():
+            return labels.select("node", F.col("label").alias("component"))
+
+
+def bipartite_components(edges: DataFrame, left: str, right: str) -> tuple[DataFrame, DataFrame]:
+    """Label the nodes of a two-sided graph with the smallest ``right`` id of
+    their component.
+
+    The two sides may share ids, so each id carries its side; the right side
+    sorts first, which makes a component's smallest node its smallest right
+    id.  Returns (left labels, right labels) with columns ``node_id``, ``label``.
     """
-    e = edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct()
-    if checkpoint:
-        e = e.checkpoint()
-    labels = e.select(F.col("r").alias("node"), F.col("r").alias("label")).distinct()
-    for _ in range(max_iterations):
-        left_labels = e.join(labels.withColumnRenamed("node", "r"), "r") \
-            .groupBy("l").agg(F.min("label").alias("label"))
-        spread = e.join(left_labels, "l").groupBy(F.col("r").alias("node")).agg(F.min("label").alias("label"))
-        merged = labels.unionByName(spread).groupBy("node").agg(F.min("label").alias("label"))
-        jump = merged.alias("a").join(merged.alias("b"), F.col("a.label") == F.col("b.node"), "left") \
-            .select(F.col("a.node").alias("node"),
-                    F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"))
-        new_labels = jump.checkpoint() if checkpoint else jump.cache()
-        changed = new_labels.join(labels.withColumnRenamed("label", "old"), "node") \
-            .where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new_labels
-        if changed == 0:
-            break
-    left_labels = e.join(labels.withColumnRenamed("node", "r"), "r") \
-        .groupBy(F.col("l").alias("node_id")).agg(F.min("label").alias("label"))
-    right_labels = labels.withColumnRenamed("node", "node_id")
-    return left_labels, right_labels
+    tagged = edges.select(F.struct(F.lit(1).alias("side"), F.col(left).alias("id")).alias("l"),
+                          F.struct(F.lit(0).alias("side"), F.col(right).alias("id")).alias("r")) \
+        .where(F.col("l.id").isNotNull() & F.col("r.id").isNotNull())
+    found = connected_components(tagged, "l", "r") \
+        .select(F.col("node.side").alias("side"), F.col("node.id").alias("node_id"),
+                F.col("component.id").alias("label"))
+    return found.where("side = 1").drop("side"), found.where("side = 0").drop("side")
