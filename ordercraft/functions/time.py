@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 # Accepted layouts: a date, or a date and a time of day.  Anything else
 # (empty text, words, ``N/A``, years alone, 'T' separators) is rejected
 # before the cast, which itself rejects impossible dates such as Feb 30.
-TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$"
+TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?\z"
 
 EPOCH = "1970-01-01 00:00:00"
 

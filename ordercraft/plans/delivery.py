@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from ordercraft.functions.money import percent
 from ordercraft.functions.time import floor_days, hours_between, month_text, parse_timestamp
-from ordercraft.plans.cleaning import CleanTables
+from ordercraft.plans.cleaning import CleanTables, clean_orders
 from ordercraft.schema import LIFECYCLE_COLUMNS
+from ordercraft.sources.tables import read_table
 
 DELIVERED = "order_delivered_customer_date"
 PURCHASED = "order_purchase_timestamp"
@@ -153,24 +154,32 @@ def category_delivery_lateness(orders: DataFrame, order_items: DataFrame, produc
                       percent("late", "delivered").alias("late_percentage"), "mean_days_late")
 
 
+def _order_times(spark: SparkSession, source: str, *more: str) -> DataFrame:
+    """Cleaned orders with only the times a report needs.  Rows that share an
+    ``order_id`` are copies, so repeats still fall together."""
+    return clean_orders(read_table(spark, source, "shop_orders").select(
+        "order_id", "order_delivered_customer_date", "order_estimated_delivery_date", *more))
+
+
 def delivery_status_job(spark: SparkSession, source: str) -> DataFrame:
-    return delivery_status(CleanTables.load(spark, source).orders)
+    return delivery_status(_order_times(spark, source))
 
 
 def late_deliveries_job(spark: SparkSession, source: str) -> DataFrame:
-    return late_deliveries(CleanTables.load(spark, source).orders)
+    return late_deliveries(_order_times(spark, source))
 
 
 def delivery_time_stats_job(spark: SparkSession, source: str) -> DataFrame:
-    return delivery_time_stats(CleanTables.load(spark, source).orders)
+    return delivery_time_stats(_order_times(spark, source, "order_purchase_timestamp"))
 
 
 def on_time_performance_job(spark: SparkSession, source: str) -> DataFrame:
-    return on_time_performance(CleanTables.load(spark, source).orders)
+    return on_time_performance(_order_times(spark, source))
 
 
 def check_date_order_job(spark: SparkSession, source: str) -> DataFrame:
-    return check_date_order(CleanTables.load(spark, source).orders)
+    return check_date_order(_order_times(spark, source, "order_purchase_timestamp", "order_approved_at",
+                                         "order_delivered_carrier_date"))
 
 
 def delivery_performance_by_state_job(spark: SparkSession, source: str) -> DataFrame:

@@ -62,7 +62,7 @@ def export_csv(tables: dict[str, DataFrame], root: str) -> DataFrame:
         path = f"{root.rstrip('/')}/{name}"
         write_csv(df, path)
         types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-        back = read_csv(spark, path, types)
+        back = read_csv(spark, path, types, null_tokens=[""])
         counts.append(back.agg(F.count(F.lit(1)).cast("long").alias("row_count"))
                       .select(F.lit(name).alias("table_name"), "row_count"))
     return stack_tables(counts)
@@ -71,8 +71,8 @@ def export_csv(tables: dict[str, DataFrame], root: str) -> DataFrame:
 class KeyedTable:
     """A table kept one row per key, updated by upserts into new versions.
 
-    Each merge writes a complete new version folder and then replaces the
-    small ``_version`` pointer, so readers see either the old or the new
+    Each merge writes a complete new version folder and then adds its number to
+    the small ``_version`` log, so readers see either the old or the new
     table, and an interrupted merge leaves the current version intact.
     """
 
@@ -82,7 +82,7 @@ class KeyedTable:
     def version(self) -> int:
         if not self.store.exists(f"{self.name}/_version"):
             return 0
-        return int(self.store.read(f"{self.name}/_version").first()["version"])
+        return self.store.read(f"{self.name}/_version").agg(F.max("version")).first()[0]
 
     def read(self) -> DataFrame:
         return self.store.read(f"{self.name}/v{self.version()}")
@@ -91,7 +91,7 @@ class KeyedTable:
         v = self.version() + 1
         self.store.replace(f"{self.name}/v{v}", df)
         pointer = self.store.spark.createDataFrame([(v,)], "version int")
-        self.store.replace(f"{self.name}/_version", pointer)
+        self.store.append(f"{self.name}/_version", pointer)
         return self.read()
 
     def create(self, batch: DataFrame) -> DataFrame:

@@ -288,22 +288,20 @@ def review_text_sentiment(reviews: DataFrame, features: int = 1 << 18) -> DataFr
 # -------------------------------------------------- repeat purchases
 
 REPEAT_CATEGORIES = ["customer_state"]
-REPEAT_NUMBERS = ["order_number", "spend_to_date", "days_since_first", "days_since_previous", "order_value",
-                  "review_score", "days_late"]
+REPEAT_NUMBERS = ["order_number", "spend_to_date", "days_since_first", "days_since_previous", "order_value"]
 
 
 def purchase_snapshots(c: CleanTables, window_days: int = REPEAT_WINDOW_DAYS) -> DataFrame:
     """One row per (person, order): what was known right after that purchase,
     and ``label`` = the person ordered again within ``window_days``.  The
     label is null where the window reaches past the newest purchase in the
-    data (the outcome is not yet known)."""
+    data (the outcome is not yet known).  The order's own review and delivery
+    come later, so they are no features."""
     po = person_orders(c.orders, c.persons)
     value = c.items.groupBy("order_id").agg(F.sum(line_total()).cast("double").alias("order_value"))
-    score = c.reviews.groupBy("order_id").agg(F.avg("review_score").alias("review_score"))
-    delay = c.orders.groupBy("order_id").agg(F.max("delivery_delay_days").alias("delay"))
     state = c.customer_states.join(c.persons, "customer_id").groupBy(PERSON) \
         .agg(F.min("customer_state").alias("customer_state"))
-    d = po.join(value, "order_id", "left").join(score, "order_id", "left").join(delay, "order_id", "left")
+    d = po.join(value, "order_id", "left")
     d = running_sums_in_group(d, PERSON, PURCHASED, "order_id", {
         "order_number": F.lit(1), "spend_to_date": F.coalesce(F.col("order_value"), F.lit(0.0))})
     d = previous_in_group(d, PERSON, PURCHASED, "order_id")
@@ -317,11 +315,10 @@ def purchase_snapshots(c: CleanTables, window_days: int = REPEAT_WINDOW_DAYS) ->
     as_of = po.agg(F.max(PURCHASED).alias("__as_of"))
     next_gap_days = (-F.col("prev___neg") - secs) / F.lit(86400)
     observable = F.date_add(F.col(PURCHASED).cast("date"), window_days) <= F.col("__as_of").cast("date")
-    label = F.when(F.col("prev___neg").isNotNull() & (next_gap_days <= window_days), 1.0) \
-        .when(observable, 0.0)
+    again = F.coalesce(next_gap_days <= window_days, F.lit(False))
+    label = F.when(observable, again.cast("double"))
     return (with_scalars(d.join(first, PERSON), as_of).join(state, PERSON, "left")
-            .select(PERSON, "order_id", PURCHASED, "order_number", "spend_to_date", "order_value", "review_score",
-                    F.greatest(F.col("delay"), F.lit(0)).alias("days_late"), "customer_state",
+            .select(PERSON, "order_id", PURCHASED, "order_number", "spend_to_date", "order_value", "customer_state",
                     floor_days(PURCHASED, "__first").alias("days_since_first"),
                     floor_days(PURCHASED, f"prev_{PURCHASED}").alias("days_since_previous"),
                     F.col("prev___neg").isNull().alias("is_latest"), label.alias("label")))

@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 # sizes it measures (broadcast only below the threshold, split skewed
 # partitions) and coalesces small shuffle partitions.
 RECOMMENDED_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

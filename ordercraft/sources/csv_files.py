@@ -18,17 +18,37 @@ NULL_TOKENS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-n
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
-def null_tokens_to_null(col: Column) -> Column:
-    return F.when(~col.isin(NULL_TOKENS), col)
+# Types tried for an undeclared column, narrowest first, with the text they
+# accept.  Numbers with leading zeros are codes and stay text.
+INFERRED = [("bigint", r"^[+-]?(0|[1-9]\d{0,18})\z"), ("double", r"^[+-]?(0|[1-9]\d*)?(\.\d+)?([eE][+-]?\d+)?\z"),
+            ("boolean", r"^(?i:true|false)\z"), ("date", r"^\d{4}-\d{2}-\d{2}\z"),
+            ("timestamp_ntz", r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z")]
 
 
-def apply_types(df: DataFrame, types: dict[str, str] | None) -> DataFrame:
+def null_tokens_to_null(col: Column, tokens: list[str] | None = None) -> Column:
+    return F.when(~col.isin(NULL_TOKENS if tokens is None else tokens), col)
+
+
+def infer_types(text: DataFrame) -> dict[str, str]:
+    """The narrowest type that holds every value of each text column; text
+    where none does or where no value is present.  One pass over all rows."""
+    def fits(name: str, kind: str, pattern: str) -> Column:
+        c = F.col(f"`{name}`")
+        return F.bool_and(F.when(c.isNotNull(), c.rlike(pattern) & c.try_cast(kind).isNotNull()))
+
+    found = text.agg(*[fits(c, *rule).alias(f"{i}_{k}") for i, c in enumerate(text.columns)
+                       for k, rule in enumerate(INFERRED)]).first()
+    return {c: next((kind for k, (kind, _) in enumerate(INFERRED) if found[f"{i}_{k}"]), "string")
+            for i, c in enumerate(text.columns)}
+
+
+def apply_types(df: DataFrame, types: dict[str, str] | None, tokens: list[str] | None = None) -> DataFrame:
     """Map null tokens to null and cast declared columns by name.
 
     Declared columns come first in declared order (missing ones are null),
     unknown columns follow as text in file order.
     """
-    cleaned = {c: null_tokens_to_null(F.col(f"`{c}`")) for c in df.columns}
+    cleaned = {c: null_tokens_to_null(F.col(f"`{c}`"), tokens) for c in df.columns}
     if not types:
         return df.select(*[v.alias(c) for c, v in cleaned.items()])
     declared = [(cleaned[c] if c in cleaned else F.lit(None)).try_cast(t).alias(c) for c, t in types.items()]
@@ -37,19 +57,40 @@ def apply_types(df: DataFrame, types: dict[str, str] | None) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str | list[str], types: dict[str, str] | None = None,
-             multiline: bool = True, glob: str | None = None) -> DataFrame:
+             multiline: bool = True, glob: str | None = None, null_tokens: list[str] | None = None,
+             infer: bool = False) -> DataFrame:
     """Read header CSV files as text, then apply :func:`apply_types`.
 
     ``multiline`` keeps quoted line breaks inside a value; it makes each file
     one split, so large tables should arrive as many files.  Quotes are
-    escaped by doubling, and outer spaces of values are kept.
+    escaped by doubling, and outer spaces of values are kept.  ``null_tokens``
+    replaces the texts that count as missing; with ``infer``, columns get the
+    narrowest type that fits all their values when no types are declared.
     """
     reader = (spark.read.option("header", True).option("escape", '"').option("multiLine", multiline)
               .option("inferSchema", False).option("ignoreLeadingWhiteSpace", False)
               .option("ignoreTrailingWhiteSpace", False))
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return apply_types(reader.csv(path), types)
+    # Spark applies one header to all files of a read, so files are grouped
+    # by their header and the groups joined by column name.
+    text = None
+    for paths in _files_by_header(spark, path, glob):
+        part = reader.csv(paths)
+        text = part if text is None else text.unionByName(part, allowMissingColumns=True)
+    if text is None:
+        text = reader.csv(path)
+    typed = apply_types(text, types, null_tokens)
+    return apply_types(typed, infer_types(typed), []) if infer and not types else typed
+
+
+def _files_by_header(spark: SparkSession, path: str | list[str], glob: str | None) -> list[list[str]]:
+    """The files of a read, grouped by their first line; only file names and
+    headers reach the driver."""
+    lines = spark.read.text(path, pathGlobFilter=glob) if glob else spark.read.text(path)
+    first = lines.where("_metadata.file_block_start = 0") \
+        .select(F.col("_metadata.file_path").alias("file"), "value", F.monotonically_increasing_id().alias("line")) \
+        .groupBy("file").agg(F.min_by("value", "line").alias("header"))
+    groups = first.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).collect()
+    return sorted(g["files"] for g in groups)
 
 
 def write_csv(df: DataFrame, path: str) -> None:

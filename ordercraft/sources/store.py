@@ -7,7 +7,6 @@ stored table read back, which also cuts the lineage of what follows.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -32,12 +31,10 @@ class TableStore:
         return self.spark.read.parquet(self.path(name))
 
     def exists(self, name: str) -> bool:
-        """True when a completed write of ``name`` can be read."""
-        try:
-            self.spark.read.parquet(self.path(name)).schema
-        except AnalysisException:
-            return False
-        return True
+        """True when the last write of ``name`` was completed: Spark leaves
+        ``_SUCCESS`` behind only then."""
+        marker = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/_SUCCESS")
+        return marker.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(marker)
 
     def child(self, name: str) -> "TableStore":
         return TableStore(self.spark, self.path(name))

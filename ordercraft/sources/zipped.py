@@ -19,11 +19,15 @@ from pyspark.sql import functions as F
 
 from ordercraft.sources.csv_files import apply_types
 
+# Longest field accepted; the parser's own limit cuts off at 131,072 characters.
+MAX_FIELD = 2**31 - 1
+
 _RECORD_SCHEMA = "archive string, member string, line long, record map<string,string>"
 
 
 def _parse_members(member_glob: str, batch_rows: int):
     def parse(batches):
+        csv.field_size_limit(MAX_FIELD)
         for pdf in batches:
             for path, content in zip(pdf["path"], pdf["content"]):
                 with zipfile.ZipFile(io.BytesIO(content)) as zf:
@@ -49,6 +53,7 @@ def _parse_members(member_glob: str, batch_rows: int):
 
 def _member_headers(member_glob: str):
     def headers(batches):
+        csv.field_size_limit(MAX_FIELD)
         for pdf in batches:
             out = []
             for content in pdf["content"]:

@@ -69,7 +69,7 @@ def _brute_force_snapshots(folder: str, window_days: int) -> pd.DataFrame:
     known = po["ts"].dt.normalize() + pd.Timedelta(days=window_days) <= as_of
     po["label"] = None
     po.loc[known, "label"] = 0.0
-    po.loc[po["next_ts"].notna() & (gap_days <= window_days), "label"] = 1.0
+    po.loc[known & po["next_ts"].notna() & (gap_days <= window_days), "label"] = 1.0
     po["is_latest"] = po["next_ts"].isna()
     return po.set_index([PERSON, "order_id"]).sort_index()
 

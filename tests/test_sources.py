@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 import tempfile
+import zipfile
 
 from ordercraft.sources.csv_files import read_csv, read_csv_dir, write_csv
+from ordercraft.sources.zipped import read_zipped_csv
 
 
 def _write(folder: str, name: str, text: str) -> None:
@@ -39,3 +41,19 @@ def test_write_csv_reads_back_the_same_rows(spark):
     write_csv(df, out)
     back = read_csv(spark, out, {"p": "string", "q": "string", "r": "string"})
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
+
+
+def test_files_of_one_folder_may_differ_in_column_order(spark):
+    folder = tempfile.mkdtemp(prefix="ordercraft-csvmix-")
+    _write(folder, "a.csv", "id,name,zip\n1,None,01234\n2,x,99999\n")
+    _write(folder, "b.csv", "name,extra,id\ny,2024-01-02,3\n")
+    rows = {r["id"]: r for r in read_csv(spark, folder, infer=True, null_tokens=[""]).collect()}
+    assert rows[1]["name"] == "None" and rows[1]["zip"] == "01234" and rows[3]["name"] == "y"
+    assert str(rows[3]["extra"]) == "2024-01-02" and rows[3]["zip"] is None
+
+
+def test_zipped_field_may_be_very_long(spark):
+    folder = tempfile.mkdtemp(prefix="ordercraft-zip-")
+    with zipfile.ZipFile(os.path.join(folder, "t.zip"), "w") as z:
+        z.writestr("t.csv", "id,text\n1," + "x" * 200_000 + "\n")
+    assert read_zipped_csv(spark, folder).selectExpr("length(text)").first()[0] == 200_000
