@@ -41,13 +41,15 @@ def nan_to_null(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
 
 
 def column_medians(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Exact medians of ``cols`` in one pass, nulls and NaN ignored.
+    """Exact medians of ``cols``, nulls and NaN ignored.
 
     For an even count the median is the mean of the two middle values.  The
-    result is a single row with one double column per input column.
+    result is a single row with one double column per input column.  No task
+    holds a whole column's values (see ``grouped_median``).
     """
-    clean = nan_to_null(df.select(*cols))
-    return clean.agg(*[F.median(F.col(c).cast("double")).alias(c) for c in cols])
+    clean = nan_to_null(df.select(*cols)).select(*[F.col(c).cast("double").alias(c) for c in cols])
+    medians = grouped_median(clean.unpivot([], cols, "__column", "__value"), ["__column"], "__value", few_groups=True)
+    return medians.agg(*[F.max(F.when(F.col("__column") == c, F.col("median"))).alias(c) for c in cols])
 
 
 def approx_column_medians(df: DataFrame, cols: list[str], accuracy: int = 10000) -> DataFrame:
@@ -87,7 +89,7 @@ def count_where(df: DataFrame, predicates: dict[str, Column]) -> DataFrame:
 
 
 def grouped_median(df: DataFrame, keys: list[str], value: str, buckets: int = 64,
-                   accuracy: int = 10000) -> DataFrame:
+                   accuracy: int = 10000, few_groups: bool = False) -> DataFrame:
     """Exact median of ``value`` per group without holding a group in one place.
 
     1. A quantile sketch per group gives ``buckets - 1`` cut points.
@@ -98,12 +100,16 @@ def grouped_median(df: DataFrame, keys: list[str], value: str, buckets: int = 64
 
     With an even count the median is the mean of the two middle values.
     Memory per task is bounded by the sketch and by one bucket's distinct
-    values, never by a whole group.
+    values, never by a whole group.  Set ``few_groups`` where the number of
+    groups is known to be small: the cut points then go to every task, and
+    the values are not shuffled by a handful of keys.
     """
     v = df.select(*keys, F.col(value).cast("double").alias("__v")).where(F.col("__v").isNotNull())
     probs = [i / buckets for i in range(1, buckets)]
     bounds = v.groupBy(*keys).agg(F.percentile_approx("__v", probs, accuracy).alias("__bounds"),
                                   F.count(F.lit(1)).alias("__n"))
+    if few_groups:
+        bounds = F.broadcast(bounds)
     vb = v.join(bounds, keys).withColumn("__b", F.size(F.filter("__bounds", lambda b: b < F.col("__v"))))
     counts = vb.groupBy(*keys, "__b", "__n").agg(F.count(F.lit(1)).alias("__c"))
     by_bucket = Window.partitionBy(*keys).orderBy("__b")
@@ -112,6 +118,8 @@ def grouped_median(df: DataFrame, keys: list[str], value: str, buckets: int = 64
     k2 = F.floor(F.col("__n") / 2) + 1
     lo, hi = F.col("__lo"), F.col("__hi")
     need = cum.where(((k1 > lo) & (k1 <= hi)) | ((k2 > lo) & (k2 <= hi))).select(*keys, "__b", "__lo", "__n")
+    if few_groups:
+        need = F.broadcast(need)
     per_value = vb.select(*keys, "__b", "__v").join(need, keys + ["__b"]) \
         .groupBy(*keys, "__b", "__lo", "__n", "__v").agg(F.count(F.lit(1)).alias("__c"))
     by_value = Window.partitionBy(*keys, "__b").orderBy("__v")

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordercraft.functions.money import percent
@@ -154,6 +154,42 @@ def category_delivery_lateness(orders: DataFrame, order_items: DataFrame, produc
                       percent("late", "delivered").alias("late_percentage"), "mean_days_late")
 
 
+def open_orders_by_day(orders: DataFrame) -> DataFrame:
+    """Orders waiting for the carrier, in transit and overdue at the end of
+    each day from the first to the last purchase.
+
+    Orders whose status says they are closed but that have no delivery time
+    are left out.  Each order adds one where it enters a state and takes one
+    away where it leaves; running sums over the days give the counts, so the
+    work does not grow with the time orders stay open.
+    """
+    def day(column: str) -> Column:
+        return F.coalesce(F.col(column).cast("date"), F.lit("9999-12-31").cast("date"))
+
+    bought, delivered = day("order_purchase_timestamp"), day("order_delivered_customer_date")
+    carried, due = day("order_delivered_carrier_date"), F.col("order_estimated_delivery_date")
+    after_midnight = F.coalesce((due > due.cast("date").cast("timestamp_ntz")).cast("int"), F.lit(0))
+    overdue = F.date_add(day("order_estimated_delivery_date"), after_midnight)
+    states = {"awaiting_carrier": (bought, F.least(delivered, carried)),
+              "in_transit": (F.greatest(bought, carried), delivered), "overdue": (F.greatest(bought, overdue), delivered)}
+    unknown_end = F.col("order_delivered_customer_date").isNull() \
+        & F.coalesce(F.col("order_status").isin("delivered", "canceled", "unavailable"), F.lit(False))
+    kept = orders.where(F.col("order_purchase_timestamp").isNotNull() & ~unknown_end)
+
+    def change(at: Column, state: str, by: Column) -> Column:
+        return F.struct(at.alias("day"), *[(by if s == state else F.lit(0)).alias(s) for s in states])
+
+    changes = [change(at, state, F.when(start < end, sign).otherwise(0))
+               for state, (start, end) in states.items() for at, sign in ((start, 1), (end, -1))]
+    per_day = kept.select(F.inline(F.array(*changes))).groupBy("day").agg(*[F.sum(s).alias(s) for s in states])
+    calendar = kept.agg(F.min(bought).alias("first"), F.max(bought).alias("last")) \
+        .select(F.explode(F.sequence("first", "last")).alias("day"))
+    # One row per calendar day, however many orders there are.
+    until = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return calendar.join(per_day, "day", "left").select(
+        "day", *[F.coalesce(F.sum(s).over(until), F.lit(0)).cast("long").alias(s) for s in states])
+
+
 def _order_times(spark: SparkSession, source: str, *more: str) -> DataFrame:
     """Cleaned orders with only the times a report needs.  Rows that share an
     ``order_id`` are copies, so repeats still fall together."""
@@ -202,6 +238,10 @@ def shipping_limit_compliance_job(spark: SparkSession, source: str) -> DataFrame
     return shipping_limit_compliance(lines, c.orders)
 
 
+def open_orders_by_day_job(spark: SparkSession, source: str) -> DataFrame:
+    return open_orders_by_day(CleanTables.load(spark, source).orders)
+
+
 def category_delivery_lateness_job(spark: SparkSession, source: str) -> DataFrame:
     c = CleanTables.load(spark, source)
     return category_delivery_lateness(c.orders, c.raw.order_items, c.products)

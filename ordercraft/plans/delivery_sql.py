@@ -87,3 +87,16 @@ b AS (
 SELECT category, CAST(orders AS BIGINT) AS orders, CAST(delivered AS BIGINT) AS delivered, CAST(late AS BIGINT) AS late,
   {pct('late', 'delivered')} AS late_percentage, mean_days_late
 FROM b"""
+
+OPEN_ORDERS_BY_DAY_SQL = with_ctes(CLEAN_ORDERS, f"""o AS (
+  SELECT {_PURCHASE} AS bought, {_DELIVERED} AS done, order_delivered_carrier_date AS carried,
+    order_estimated_delivery_date AS due
+  FROM clean_orders WHERE {_PURCHASE} IS NOT NULL AND NOT ({_DELIVERED} IS NULL
+    AND coalesce(order_status IN ('delivered', 'canceled', 'unavailable'), false)))""",
+    "d AS (SELECT unnest(generate_series(date_trunc('day', min(bought)), max(bought), INTERVAL 1 DAY)) AS t FROM o)",
+    "e AS (SELECT CAST(t AS DATE) AS day, t + INTERVAL 1 DAY AS midnight FROM d)") + """
+SELECT day, count(bought) FILTER (WHERE carried IS NULL OR carried >= midnight) AS awaiting_carrier,
+  count(bought) FILTER (WHERE carried < midnight) AS in_transit,
+  count(bought) FILTER (WHERE due + INTERVAL 1 DAY <= midnight) AS overdue
+FROM e LEFT JOIN o ON bought < midnight AND (done IS NULL OR done >= midnight)
+GROUP BY day"""

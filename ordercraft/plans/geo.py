@@ -47,23 +47,23 @@ def seller_customer_distance(lines: DataFrame, orders: DataFrame, customers: Dat
                              sellers: DataFrame, geolocation: DataFrame) -> DataFrame:
     """Distance between seller and customer zip centroids per state pair.
 
-    Lines are first counted per (order, seller): every line of that pair
-    has the same distance, so the joins run at that grain.
+    Centroids are attached to customers and sellers first, and lines are
+    counted per (order, seller), since every line of that pair has the same
+    distance: line-sized data passes through as few joins as possible.
     """
-    cent = zip_centroids(geolocation).select("zip_code_prefix", "lat", "lng")
-    cust = customers.groupBy("customer_id").agg(F.min("customer_zip_code_prefix").alias("c_zip"),
-                                                F.min("customer_state").alias("customer_state"))
-    sell = sellers.groupBy("seller_id").agg(F.min("seller_zip_code_prefix").alias("s_zip"),
-                                            F.min("seller_state").alias("seller_state"))
+    cent = zip_centroids(geolocation)
+    cust = customers.groupBy("customer_id").agg(F.min("customer_zip_code_prefix").alias("zip_code_prefix"),
+                                                F.min("customer_state").alias("customer_state")) \
+        .join(cent, "zip_code_prefix") \
+        .select("customer_id", "customer_state", F.col("lat").alias("c_lat"), F.col("lng").alias("c_lng"))
+    sell = sellers.groupBy("seller_id").agg(F.min("seller_zip_code_prefix").alias("zip_code_prefix"),
+                                            F.min("seller_state").alias("seller_state")) \
+        .join(cent, "zip_code_prefix") \
+        .select("seller_id", "seller_state", F.col("lat").alias("s_lat"), F.col("lng").alias("s_lng"))
+    buyers = orders.select("order_id", "customer_id").distinct().join(cust, "customer_id")
     pairs = lines.groupBy("order_id", "seller_id").agg(F.count(F.lit(1)).alias("n"))
-    o = orders.select("order_id", "customer_id").distinct()
-    c_cent = cent.select(F.col("zip_code_prefix").alias("c_zip"), F.col("lat").alias("c_lat"),
-                         F.col("lng").alias("c_lng"))
-    s_cent = cent.select(F.col("zip_code_prefix").alias("s_zip"), F.col("lat").alias("s_lat"),
-                         F.col("lng").alias("s_lng"))
-    d = (pairs.join(o, "order_id").join(cust, "customer_id").join(sell, "seller_id")
-         .join(c_cent, "c_zip").join(s_cent, "s_zip")
-         .withColumn("km", haversine_km(F.col("s_lat"), F.col("s_lng"), F.col("c_lat"), F.col("c_lng"))))
+    d = pairs.join(sell, "seller_id").join(buyers, "order_id") \
+        .withColumn("km", haversine_km(F.col("s_lat"), F.col("s_lng"), F.col("c_lat"), F.col("c_lng")))
     return d.groupBy("seller_state", "customer_state").agg(
         F.sum("n").cast("long").alias("lines"),
         (F.sum(F.col("km") * F.col("n")) / F.sum("n")).alias("mean_distance_km"),

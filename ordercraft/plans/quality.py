@@ -24,14 +24,23 @@ def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def previews(tables: dict[str, DataFrame], n: int = 3) -> DataFrame:
-    """The first ``n`` rows of each table in a repeatable order, as JSON text."""
+    """The first ``n`` stored rows of each table (files by name), one row per
+    value: text as stored in ``text_value``, numbers in ``number_value``, and
+    null in both for a missing value.  The tables must be read from files."""
     frames = []
     for name, df in tables.items():
-        p = preview(df, n).select(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])).alias("row_json"))
-        frames.append(p.select(F.lit(name).alias("table_name"), "row_json"))
-    rows = stack_tables(frames)
-    return rows.withColumn("preview_row", F.row_number().over(
-        Window.partitionBy("table_name").orderBy("row_json")).cast("long"))
+        first = df.select("*", F.col("_metadata.file_name").alias("__file"), F.col("_metadata.row_index").alias("__row")) \
+            .orderBy("__file", "__row").limit(n)
+        values = []
+        for at, field in enumerate(df.schema.fields, start=1):
+            value, text = F.col(f"`{field.name}`"), field.dataType.typeName() == "string"
+            number = F.lit(None).cast("double") if text else F.nullif(value.cast("double"), F.lit(float("nan")))
+            values.append(F.struct(F.lit(field.name).alias("column_name"), F.lit(at).cast("long").alias("column_position"),
+                                   (value if text else F.lit(None).cast("string")).alias("text_value"),
+                                   number.alias("number_value")))
+        numbered = first.withColumn("row_position", F.row_number().over(Window.orderBy("__file", "__row")).cast("long"))
+        frames.append(numbered.select(F.lit(name).alias("table_name"), "row_position", F.inline(F.array(*values))))
+    return stack_tables(frames)
 
 
 def quality_rates(tables: dict[str, DataFrame]) -> DataFrame:
@@ -163,6 +172,10 @@ def profile_raw_tables_job(spark: SparkSession, source: str) -> DataFrame:
     return store.replace("profile", profile_tables(tables))
 
 
+def preview_raw_tables_job(spark: SparkSession, source: str) -> DataFrame:
+    return previews(_raw(spark, source))
+
+
 def quality_rates_job(spark: SparkSession, source: str) -> DataFrame:
     return quality_rates(_raw(spark, source))
 

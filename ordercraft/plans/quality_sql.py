@@ -124,3 +124,16 @@ AUDIT_CLEANED_TABLES_SQL = with_ctes(CLEAN_CUSTOMERS, CLEAN_ORDERS, CLEAN_PRODUC
 INGEST_RAW_CSV_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS row_count, "
     f"CAST({len(types)} AS BIGINT) AS column_count FROM {t}" for t, types in RAW_TYPES.items())
+
+
+def _preview(table: str, columns: dict[str, str]) -> str:
+    """The first three rows of a table, one row per value."""
+    rows = f"(SELECT *, row_number() OVER () AS n FROM (SELECT * FROM {table} LIMIT 3))"
+    return "\nUNION ALL ".join(
+        f"SELECT '{table}' AS table_name, n AS row_position, '{c}' AS column_name, CAST({i} AS BIGINT) AS column_position, "
+        + (f"{c} AS text_value, CAST(NULL AS DOUBLE) AS number_value" if kind == "string" else
+           f"CAST(NULL AS VARCHAR) AS text_value, nullif(CAST({c} AS DOUBLE), 'nan'::DOUBLE) AS number_value")
+        + f" FROM {rows}" for i, (c, kind) in enumerate(columns.items(), start=1))
+
+
+PREVIEW_RAW_TABLES_SQL = "\nUNION ALL ".join(_preview(t, columns) for t, columns in RAW_TYPES.items())

@@ -138,3 +138,15 @@ SELECT r.month, r.seller_id, CAST(r.items AS BIGINT) AS items, {money('r.revenue
   CAST(r.rk AS BIGINT) AS revenue_rank, CAST(q.rk AS BIGINT) AS previous_rank, CAST(q.rk - r.rk AS BIGINT) AS rank_change
 FROM r LEFT JOIN r q
   ON q.seller_id = r.seller_id AND strftime(CAST(q.month || '-01' AS DATE) + INTERVAL 1 MONTH, '%Y-%m') = r.month"""
+
+SELLER_COHORT_ACTIVITY_SQL = with_ctes(CLEAN_ORDERS, """a AS (
+  SELECT DISTINCT seller_id, CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS m
+  FROM order_items JOIN clean_orders USING (order_id)
+  WHERE seller_id IS NOT NULL AND order_purchase_timestamp IS NOT NULL)""",
+    "f AS (SELECT seller_id, min(m) AS c FROM a GROUP BY 1)",
+    "s AS (SELECT c, count(*) AS cohort_size FROM f GROUP BY 1)",
+    "g AS (SELECT c, cohort_size, unnest(range(0, date_diff('month', c, (SELECT max(m) FROM a)) + 1)) AS k FROM s)") + """
+SELECT strftime(c, '%Y-%m') AS cohort_month, k AS month_offset, cohort_size, count(a.seller_id) AS active_sellers,
+  count(a.seller_id) / cohort_size AS active_share
+FROM g JOIN f USING (c) LEFT JOIN a ON a.seller_id = f.seller_id AND date_diff('month', c, a.m) = k
+GROUP BY c, k, cohort_size"""

@@ -7,10 +7,16 @@ import random
 import shutil
 import tempfile
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from ordercraft.functions.time import parse_timestamp
 from ordercraft.operators.graph import connected_components
 from ordercraft.operators.keys import surrogate_key
 from ordercraft.plans.batch import refresh_all
+from ordercraft.plans.cleaning import CleanTables
+from ordercraft.plans.exchange import export_csv
+from ordercraft.plans.warehouse import STAGING, Warehouse, build_warehouse_from_csv
 from ordercraft.schema import RAW_TYPES
 from ordercraft.sources.store import TableStore
 
@@ -59,3 +65,27 @@ def test_second_refresh_sees_new_data(spark, small_dir):
     assert second["staging_revenue"] < first["staging_revenue"]
     assert second["staging_revenue"] == refresh_all(spark, source, root).first()["staging_revenue"]
     assert sorted(os.listdir(f"{root}/warehouse/builds")) == ["0", "1"]
+
+
+def test_warehouse_from_csv_equals_the_one_from_tables(spark, odd_dir):
+    root = tempfile.mkdtemp(prefix="ordercraft-csv-")
+    c = CleanTables.load(spark, odd_dir)
+    export_csv({stg.removeprefix("stg_"): getattr(c, name) for stg, name in STAGING.items()}, f"{root}/csv")
+    direct = Warehouse(spark, f"{root}/direct")
+    expected = direct.build({name: getattr(c, name) for name in STAGING.values()}).collect()
+    assert build_warehouse_from_csv(spark, f"{root}/csv", f"{root}/read").collect() == expected
+    stores = direct.current(), Warehouse(spark, f"{root}/read").current()
+    for table in STAGING:
+        a, b = (s.read(table).replace("", None) for s in stores)
+        assert a.dtypes == b.dtypes and a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+    # The fact must hold what a plain join over the natural keys gives.
+    store = stores[0]
+    natural = store.read("fact_orders").join(store.read("dim_customers"), "customer_key") \
+        .join(store.read("dim_products"), "product_key").select("order_id", "customer_id", "product_id", "price")
+    joined = c.items.join(c.orders, "order_id").join(c.customers, "customer_id").join(c.products, "product_id") \
+        .select("order_id", "customer_id", "product_id", "price")
+    assert natural.exceptAll(joined).isEmpty() and joined.exceptAll(natural).isEmpty()
+
+    with pytest.raises(AnalysisException):
+        build_warehouse_from_csv(spark, f"{root}/nowhere", f"{root}/read")
