@@ -258,6 +258,19 @@ def test_repeated_passages_survive_shifts(spark, odd_rows, no_rows):
     assert chunk_dedup.repeated_passages(no_rows).count() == 0
 
 
+def test_sources_hold_the_whole_passage(spark):
+    """Smaller ids hold pieces of the passages, but only 20 and 21 hold them whole."""
+    one, two = make_text(77, 60), make_text(78, 60)
+    pieces = [" ".join(p.split()[k:k + 14]) for p in (one, two) for k in range(0, 60, 11)]
+    rows = spark.createDataFrame([(k, f"{make_text(100 + k, 40)} {p} {make_text(200 + k, 40)}") for k, p in enumerate(pieces)]
+                                 + [(20, one), (21, "x " + two), (30, f"{make_text(9, 50)} {one} {two} {make_text(10, 50)}")],
+                                 "doc_id long, text string")
+    found = {r.doc_id: r for r in chunk_dedup.repeated_passages(rows).collect()}
+    assert sorted(found) == [20, 21, 30] and found[30].copied_from == [20, 21]
+    assert found[20].n_removable == found[21].n_removable == 0 and not found[20].copied_from
+    assert 90 <= found[30].n_removable <= found[30].n_repeated <= 122
+
+
 def test_backoff_scores_against_counts(spark, odd_rows, no_rows):
     texts = {1: "a b c a b", 2: "a b d", 3: "b c", 4: " ", 5: None}
     rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
