@@ -1,7 +1,8 @@
 """License notices in text, by exact set-similarity join with templates.
 
-A block of text (a line) carries a template when it holds at least
-``threshold`` of the template's distinct words.  Tokens are put in one global
+A block of text carries a template when it holds at least ``threshold`` of the
+template's distinct words.  Blocks are the lines, and, as notices are often
+wrapped, all runs of words half as long again as the template.  Tokens are put in one global
 order, rarest first by their frequency in the whole corpus.  A block can only
 reach the threshold if it holds one of a template's few rarest words (prefix
 filter), has enough words (length filter) and meets the first common word
@@ -22,6 +23,8 @@ from ordercraft.llm.text import alnum_words, utf8_values
 from ordercraft.sources.tables import read_table
 
 THRESHOLD = 0.8
+# How much longer than a template a notice that spans lines may be.
+SLACK = 1.5
 
 # Wording of common notices, by license.
 TEMPLATES = {
@@ -49,6 +52,7 @@ class Templates:
 
     def __init__(self, templates: dict[str, list[str]], frequency: dict[bytes, int], threshold: float):
         self.rows = []
+        self.widths: list[int] = []
         self.by_prefix: dict[bytes, list[int]] = {}
         for label, texts in templates.items():
             for text in texts:
@@ -57,13 +61,22 @@ class Templates:
                 for word in words[:len(words) - need + 1]:
                     self.by_prefix.setdefault(word, []).append(len(self.rows))
                 self.rows.append((label, words, need))
+                self.widths.append(math.ceil(SLACK * len(alnum_words(text.encode()))))
 
     def matches(self, block: set[bytes]) -> dict[str, float]:
         """Labels of the templates that ``block`` carries, with the share of
         the template's words that it holds."""
         found: dict[str, float] = {}
+        for k, share in self.carried(block).items():
+            label = self.rows[k][0]
+            found[label] = max(found.get(label, 0.0), share)
+        return found
+
+    def carried(self, block: set[bytes]) -> dict[int, float]:
+        """Numbers of the templates that ``block`` carries, and their shares."""
+        found: dict[int, float] = {}
         for k in {k for word in block & self.by_prefix.keys() for k in self.by_prefix[word]}:
-            label, words, need = self.rows[k]
+            _, words, need = self.rows[k]
             if len(block) < need:
                 continue
             common = 0
@@ -72,7 +85,28 @@ class Templates:
                 if common + len(words) - at - 1 < need:
                     break
             else:
-                found[label] = max(found.get(label, 0.0), common / len(words))
+                found[k] = common / len(words)
+        return found
+
+    def in_text(self, words: list[bytes]) -> dict[str, float]:
+        """Like :meth:`matches`, for the best run of words in a text."""
+        found: dict[str, float] = {}
+        # Only what the whole text carries can be carried by a part of it.
+        for k in self.carried(set(words)):
+            label, wanted, need = self.rows[k]
+            places = [(at, word) for at, word in enumerate(words) if word in wanted]
+            held: Counter = Counter()
+            first = 0
+            for at, word in places:
+                held[word] += 1
+                while places[first][0] <= at - self.widths[k]:
+                    gone = places[first][1]
+                    held[gone] -= 1
+                    if not held[gone]:
+                        del held[gone]
+                    first += 1
+                if len(held) >= need:
+                    found[label] = max(found.get(label, 0.0), len(held) / len(wanted))
         return found
 
 
@@ -117,6 +151,7 @@ def find_notices(text: Column, templates: Templates, phrases: dict[str, str] | N
                 places += here
                 labels.add(label)
         if not known.isdisjoint(templates.by_prefix):
+            found = templates.in_text(words)
             for block in value.splitlines():
                 for label, share in templates.matches(set(alnum_words(block))).items():
                     found[label] = max(found.get(label, 0.0), share)

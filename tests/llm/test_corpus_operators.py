@@ -218,6 +218,18 @@ def test_license_notices(spark, odd_rows, no_rows):
     assert licenses.scan_licenses(no_rows).count() == 0
 
 
+def test_wrapped_license_notices(spark):
+    bsd = ("Redistribution and use in source and binary forms, with or without\n"
+           "modification, are permitted provided that the following conditions are met:")
+    mit = ("# Permission is hereby granted,\n# free of charge, to any\n#\n# person obtaining a copy\n"
+           "# of this software and associated files")
+    apart = " ".join(w + " filler" * 6 + "\n" for w in bsd.split())
+    rows = spark.createDataFrame([(1, bsd), (2, "x = 1\n" + mit), (3, apart)], "doc_id long, text string")
+    found = {r.doc_id: r.notices for r in licenses.scan_licenses(rows).collect()}
+    assert found[1].licenses == ["bsd"] and found[1].containment == 1.0
+    assert found[2].licenses == ["mit"] and not found[3].licenses
+
+
 def test_template_filters_lose_no_match():
     rng = random.Random(2)
     vocabulary = [f"w{i}" for i in range(12)]
