@@ -7,6 +7,7 @@ order, rarest first by their frequency in the whole corpus.  A block can only
 reach the threshold if it holds one of a template's few rarest words (prefix
 filter), has enough words (length filter) and meets the first common word
 early enough in that order (positional filter); only such pairs are counted.
+Words that tell one license from another may not be among the missing ones.
 """
 
 from __future__ import annotations
@@ -34,10 +35,13 @@ TEMPLATES = {
     "bsd": ["Redistribution and use in source and binary forms, with or without modification, are permitted"],
     "cc-by-4.0": ["licensed under a Creative Commons Attribution 4.0 International License"],
     "cc-by-nc-4.0": ["Licensed under CC BY-NC 4.0"],
-    "gpl-3.0": ["This work is licensed under the GNU General Public License, version 3"],
+    "gpl-3.0": ["This work is licensed under the GNU General Public License, version 3",
+                "This work is licensed under the GNU General Public License v3"],
     "mit": ["Released under the MIT License",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
 }
+# Names and versions that tell licenses apart: a template that has one needs it.
+DECISIVE = {b"apache", b"mit", b"gnu", b"attribution", b"nc", b"2", b"3", b"v3", b"4"}
 # Phrases whose every place is reported, and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
@@ -53,6 +57,7 @@ class Templates:
     def __init__(self, templates: dict[str, list[str]], frequency: dict[bytes, int], threshold: float):
         self.rows = []
         self.widths: list[int] = []
+        self.decisive: list[set[bytes]] = []
         self.by_prefix: dict[bytes, list[int]] = {}
         for label, texts in templates.items():
             for text in texts:
@@ -61,6 +66,7 @@ class Templates:
                 for word in words[:len(words) - need + 1]:
                     self.by_prefix.setdefault(word, []).append(len(self.rows))
                 self.rows.append((label, words, need))
+                self.decisive.append(DECISIVE.intersection(words))
                 self.widths.append(math.ceil(SLACK * len(alnum_words(text.encode()))))
 
     def matches(self, block: set[bytes]) -> dict[str, float]:
@@ -77,7 +83,7 @@ class Templates:
         found: dict[int, float] = {}
         for k in {k for word in block & self.by_prefix.keys() for k in self.by_prefix[word]}:
             _, words, need = self.rows[k]
-            if len(block) < need:
+            if len(block) < need or not block.issuperset(self.decisive[k]):
                 continue
             common = 0
             for at, word in enumerate(words):
@@ -105,7 +111,7 @@ class Templates:
                     if not held[gone]:
                         del held[gone]
                     first += 1
-                if len(held) >= need:
+                if len(held) >= need and self.decisive[k] <= held.keys():
                     found[label] = max(found.get(label, 0.0), len(held) / len(wanted))
         return found
 

@@ -230,6 +230,18 @@ def test_wrapped_license_notices(spark):
     assert found[2].licenses == ["mit"] and not found[3].licenses
 
 
+def test_similar_licenses_are_told_apart():
+    templates = licenses.Templates(licenses.TEMPLATES, {}, licenses.THRESHOLD)
+    for text, labels in {"Licensed under CC BY 4.0": set(), "Released under the Apache License": set(),
+                         "Licensed under the Mozilla Public License, Version 2.0": set(),
+                         "This work is licensed under the GNU General Public License, version 2": set(),
+                         "This work is licensed under the GNU General Public License v3": {"gpl-3.0"},
+                         "Licensed under the Apache License, Version 2": {"apache-2.0"},
+                         "Released under MIT License": {"mit"}, "under CC BY-NC 4.0": {"cc-by-nc-4.0"}}.items():
+        words = licenses.alnum_words(text.encode())
+        assert templates.matches(set(words)).keys() == templates.in_text(words).keys() == labels, text
+
+
 def test_template_filters_lose_no_match():
     rng = random.Random(2)
     vocabulary = [f"w{i}" for i in range(12)]
