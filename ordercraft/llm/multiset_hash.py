@@ -1,7 +1,7 @@
 """Document fingerprints that add up: a homomorphic multiset hash.
 
-Every paragraph hashes to a wide vector of 16-bit lanes, and a document's
-fingerprint is the sum of its paragraphs' vectors modulo 2^16.  So the order
+Every paragraph hashes to a wide vector of 32-bit lanes, and a document's
+fingerprint is the sum of its paragraphs' vectors modulo 2^32.  So the order
 of paragraphs does not matter, and a paragraph is inserted or deleted by
 adding or subtracting its vector, without reading the rest.
 
@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from ordercraft.llm.text import LOWER, bit_counts, utf8_values
 from ordercraft.sources.tables import read_table
 
-EXACT_LANES = 16
+EXACT_LANES = 8
 SIGN_LANES = 128
 
 
@@ -43,8 +43,8 @@ def fingerprint(text: bytes | None) -> np.ndarray:
     all zero for a null or empty text.  The fingerprint of a single paragraph
     is its vector, to add or subtract when it is inserted or deleted."""
     paragraphs = [p for p in (text or b"").split(b"\n") if p]
-    digests = b"".join([hashlib.blake2b(p, digest_size=2 * EXACT_LANES).digest() for p in paragraphs])
-    exact = np.frombuffer(digests, np.uint16).reshape(-1, EXACT_LANES).sum(axis=0, dtype=np.uint16)
+    digests = b"".join([hashlib.blake2b(p, digest_size=4 * EXACT_LANES).digest() for p in paragraphs])
+    exact = np.frombuffer(digests, np.uint32).reshape(-1, EXACT_LANES).sum(axis=0, dtype=np.uint32)
     words = [p.translate(LOWER).split() for p in paragraphs]
     hashes = np.array([xxhash.xxh3_64_intdigest(w) for ws in words for w in ws], dtype=np.uint64)
     # Each word makes a shingle with the one before it in its paragraph.
@@ -55,14 +55,14 @@ def fingerprint(text: bytes | None) -> np.ndarray:
     for at in range(0, len(hashes), 1 << 16):
         part = _mixed(_mixed(before[at:at + (1 << 16)]) + hashes[at:at + (1 << 16)])
         signs += 2 * bit_counts(np.stack([part, _mixed(part)], axis=1).view(np.uint8)) - len(part)
-    return np.concatenate([exact, signs.astype(np.uint16)])
+    return np.concatenate([exact, signs.astype(np.uint32)])
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """0 to 1: how much of two texts' shingles agree; 1 for equal fingerprints."""
     if (a == b).all():
         return 1.0
-    x, y = (v[EXACT_LANES:].view(np.int16).astype(float) for v in (a, b))
+    x, y = (v[EXACT_LANES:].view(np.int32).astype(float) for v in (a, b))
     size = x @ x + y @ y
     return float(np.clip(1 - ((x - y) @ (x - y)) / size, 0, 1)) if size else 0.0
 

@@ -268,6 +268,11 @@ def test_fingerprints_add_up(odd_rows, no_rows):
     assert multiset_hash.compare_with_edit(no_rows).count() == 0
 
 
+def test_long_repetitive_texts_stay_alike():
+    whole, part = (multiset_hash.fingerprint(b"word " * n) for n in (40_000, 26_667))
+    assert multiset_hash.likeness(whole, part) == pytest.approx(0.923, abs=0.001)
+
+
 def test_repeated_passages_survive_shifts(spark, odd_rows, no_rows):
     passage = make_text(77, 60)
     rows = spark.createDataFrame([(1, make_text(5, 90) + " " + passage + " " + make_text(6, 50)), (2, "x " + passage + " y"),
