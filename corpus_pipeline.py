@@ -18,12 +18,18 @@ from ordercraft.llm.simhash import keep_first_of_groups
 from ordercraft.llm.text import stored
 from ordercraft.sources.tables import read_table
 
+# Texts with a lower language score count as undetermined and keep their label.
+# Above it, about one in 3,000 held-out texts got another language than its label.
+CERTAIN_SCORE = 0.9
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Drop documents in no recognisable language; fill in missing labels."""
-    found = docs.withColumn("__found", language_column(F.col("text"), fit_language_model(docs))["lang"])
-    return found.where(F.col("__found") != UNDETERMINED) \
-        .withColumn("lang", F.coalesce("lang", "__found")).drop("__found")
+    """Drop documents without any letter; label the others with the language
+    found.  Where that is uncertain, it only fills in missing labels."""
+    found = docs.withColumn("__found", language_column(F.col("text"), fit_language_model(docs)))
+    certain = F.when(F.col("__found.score") >= CERTAIN_SCORE, F.col("__found.lang"))
+    return found.where(F.col("__found.lang") != UNDETERMINED) \
+        .withColumn("lang", F.coalesce(certain, "lang", "__found.lang")).drop("__found")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from ordercraft.llm import (backoff_scores, chunk_dedup, decontamination, language, licenses, mixing, multiset_hash,
                             sharding, simhash, toxicity)
 
@@ -159,6 +160,14 @@ def test_languages_of_held_out_texts(spark, odd_rows, no_rows):
     assert {r[0] for r in odd_rows.select(language.language_column(odd_rows["text"], nothing)["lang"]).collect()} == {"und"}
 
 
+def test_wrong_language_labels_are_corrected(spark):
+    letters = {"aa": "abcdeio", "bb": "mnopuxy"}
+    rows = [(i, make_text(i, 40, letters[k]), k) for i in range(200) for k in letters]
+    rows += [(900, make_text(900, 40, letters["aa"]), "bb"), (901, make_text(901, 40, letters["bb"]), None), (902, "12 !", "aa")]
+    found = corpus_pipeline.identify_language(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert {r.doc_id: r.lang for r in found.where("doc_id >= 900").collect()} == {900: "aa", 901: "bb"}
+
+
 def test_network_gradients_match_differences():
     model = language.LanguageModel(["a", "b"], hidden=3)
     steps = np.random.default_rng(1).integers(0, 256, (5, 4)).astype(np.uint8)
