@@ -3,6 +3,7 @@ storing intermediate tables."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import accumulate
 
 import numpy as np
@@ -61,3 +62,23 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def group_key(column: Column) -> Column:
     """A never-null text key for a grouping column; null gets a key of its own."""
     return F.coalesce(F.concat(F.lit("="), column.cast("string")), F.lit(""))
+
+
+def key_runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Cut a stream of batches sorted by ``key`` into one batch per key value.
+
+    Only the rows of the key being read are held, however the stream is cut.
+    """
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        keys = batch.column(key).to_numpy(zero_copy_only=False)
+        cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
+        for a, b in zip(cuts, cuts[1:]):
+            if a == b:
+                continue
+            if held and held[-1].column(key)[0] != batch.column(key)[a]:
+                yield pa.concat_batches(held)
+                held = []
+            held.append(batch.slice(a, b - a))
+    if held:
+        yield pa.concat_batches(held)
