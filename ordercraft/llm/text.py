@@ -82,3 +82,20 @@ def key_runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordB
             held.append(batch.slice(a, b - a))
     if held:
         yield pa.concat_batches(held)
+
+
+def work_units(keyed: DataFrame, keys: list[str], item: str, tile: int, weight: str | None = None) -> DataFrame:
+    """Add ``unit``, so that any two rows with equal ``keys`` meet in a unit.
+
+    A group whose rows (or whose sum of ``weight``) exceed ``tile`` is dealt to
+    tiles by the hash of ``item``, and each pair of tiles is a unit of its own:
+    large groups spread over tasks and no unit outgrows two tiles.  Rows that
+    are alone with their keys are left out.
+    """
+    total = F.sum(weight) if weight else F.count(F.lit(1))
+    groups = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows"), F.ceil(total / tile).alias("__tiles")) \
+        .where("__rows > 1").drop("__rows")
+    own = F.pmod(F.xxhash64(item), F.col("__tiles"))
+    unit = F.explode(F.transform(F.sequence(F.lit(0).cast("long"), F.col("__tiles") - 1),
+                                 lambda t: F.xxhash64(*keys, F.least(t, own), F.greatest(t, own))))
+    return keyed.join(groups, keys).withColumn("unit", unit).drop("__tiles")
