@@ -11,7 +11,7 @@ from ordercraft.operators.profiling import stack_tables
 from ordercraft.plans.cleaning import CleanTables, clean_orders
 from ordercraft.schema import RAW_TYPES
 from ordercraft.session import new_run_folder
-from ordercraft.sources.csv_files import read_csv, write_csv
+from ordercraft.sources.csv_files import apply_types, column_facts, read_csv, write_csv
 from ordercraft.sources.store import TableStore
 from ordercraft.sources.zipped import read_zipped_csv
 
@@ -24,9 +24,9 @@ def _has_files(spark: SparkSession, folder: str, glob: str) -> bool:
         return False
 
 
-def read_raw_table(spark: SparkSession, folder: str, types: dict[str, str]) -> DataFrame:
+def read_raw_table(spark: SparkSession, folder: str, types: dict[str, str] | None = None) -> DataFrame:
     """All ``*.csv`` files and the CSV members of all ``*.zip`` archives of one
-    table folder, typed by the declared schema; extra columns are kept."""
+    table folder, typed by the declared schema; other columns are kept as text."""
     parts = []
     if _has_files(spark, folder, "*.csv"):
         parts.append(read_csv(spark, folder, types, glob="*.csv"))
@@ -54,6 +54,23 @@ def ingest_raw_csv(spark: SparkSession, landing: str, store: TableStore,
     return stack_tables(counts)
 
 
+def ingest_untyped_csv(spark: SparkSession, landing: str, store: TableStore, tables: list[str]) -> DataFrame:
+    """Load ``landing/<table>/`` for tables whose types nobody declared.
+
+    Each column gets the narrowest of bigint, double and string that holds all
+    its values, and the typed table is stored.  Returns one row per column:
+    table_name, column_name, column_position, missing_values, inferred_type.
+    """
+    found = []
+    for table in tables:
+        text = store.replace(f"_text/{table}", read_raw_table(spark, f"{landing.rstrip('/')}/{table}"))
+        facts = store.replace(f"_columns/{table}", column_facts(text))
+        types = {r["column_name"]: r["inferred_type"] for r in facts.collect()}
+        store.replace(table, apply_types(text, types, []))
+        found.append(facts.select(F.lit(table).alias("table_name"), "*"))
+    return stack_tables(found)
+
+
 def export_csv(tables: dict[str, DataFrame], root: str) -> DataFrame:
     """Write each table to ``root/<name>`` (replacing it) and count what reads back."""
     spark = next(iter(tables.values())).sparkSession

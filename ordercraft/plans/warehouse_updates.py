@@ -24,6 +24,7 @@ from types import SimpleNamespace
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ordercraft.operators.aggregates import with_scalars
 from ordercraft.operators.keys import surrogate_key
 from ordercraft.plans.cleaning import CleanTables
 from ordercraft.plans.warehouse import STAGING, dim_customers, dim_date, fact_orders, validate_warehouse
@@ -161,6 +162,6 @@ def update_warehouse(spark: SparkSession, first: dict[str, DataFrame], later: di
     warehouse.load(first)
     before = {name: warehouse.read(name) for name in REPORTED}
     warehouse.load(later)
-    counts = [before[name].agg(F.lit(name).alias("table_name"), F.count("*").alias("rows_before"))
-              .join(warehouse.read(name).agg(F.count("*").alias("rows_after"))) for name in REPORTED]
+    counts = [with_scalars(before[name].agg(F.lit(name).alias("table_name"), F.count("*").alias("rows_before")),
+                           warehouse.read(name).agg(F.count("*").alias("rows_after"))) for name in REPORTED]
     return reduce(DataFrame.unionByName, counts)

@@ -7,6 +7,8 @@ still loads correctly; unknown columns are kept as text.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,30 +18,46 @@ NULL_TOKENS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-n
                "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
+# File starts opened at the same time to read headers.
+HEADER_THREADS = 32
 
 
-# Types tried for an undeclared column, narrowest first, with the text they
-# accept.  Numbers with leading zeros are codes and stay text.
-INFERRED = [("bigint", r"^[+-]?(0|[1-9]\d{0,18})\z"), ("double", r"^[+-]?(0|[1-9]\d*)?(\.\d+)?([eE][+-]?\d+)?\z"),
-            ("boolean", r"^(?i:true|false)\z"), ("date", r"^\d{4}-\d{2}-\d{2}\z"),
-            ("timestamp_ntz", r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z")]
+# Text that counts as a whole number or as a number with a decimal point.
+# Numbers with a needless leading zero are codes and stay text.
+WHOLE_NUMBER = r"^-?(0|[1-9]\d*)\z"
+POINT_NUMBER = r"^-?(0|[1-9]\d*)\.\d+([eE][+-]?\d+)?\z"
 
 
 def null_tokens_to_null(col: Column, tokens: list[str] | None = None) -> Column:
     return F.when(~col.isin(NULL_TOKENS if tokens is None else tokens), col)
 
 
-def infer_types(text: DataFrame) -> dict[str, str]:
-    """The narrowest type that holds every value of each text column; text
-    where none does or where no value is present.  One pass over all rows."""
-    def fits(name: str, kind: str, pattern: str) -> Column:
+def column_facts(text: DataFrame) -> DataFrame:
+    """One row per text column: ``column_name``, ``column_position``,
+    ``missing_values`` and ``inferred_type``, the narrowest type that holds
+    every value present.
+
+    The types form a chain: bigint, then double, then string.  A column
+    without any value is a double.  What is kept of each value is whether it
+    fits a type, so all files and rows are read in one pass and their order
+    does not matter.
+    """
+    aggregates = []
+    for at, name in enumerate(text.columns):
         c = F.col(f"`{name}`")
-        return F.bool_and(F.when(c.isNotNull(), c.rlike(pattern) & c.try_cast(kind).isNotNull()))
+        whole = c.isNull() | (c.rlike(WHOLE_NUMBER) & c.try_cast("bigint").isNotNull())
+        aggregates += [F.count_if(c.isNull()).alias(f"m{at}"), F.count_if(~whole).alias(f"w{at}"),
+                       F.count(c).alias(f"v{at}"), F.count_if(~(whole | c.rlike(POINT_NUMBER))).alias(f"n{at}")]
+    kind = "CASE WHEN n{0} > 0 THEN 'string' WHEN w{0} > 0 OR v{0} = 0 THEN 'double' ELSE 'bigint' END"
+    columns = [F.struct(F.lit(name).alias("column_name"), F.lit(at + 1).cast("long").alias("column_position"),
+                        F.col(f"m{at}").alias("missing_values"), F.expr(kind.format(at)).alias("inferred_type"))
+               for at, name in enumerate(text.columns)]
+    return text.agg(*aggregates).select(F.inline(F.array(*columns)))
+
 
-    found = text.agg(*[fits(c, *rule).alias(f"{i}_{k}") for i, c in enumerate(text.columns)
-                       for k, rule in enumerate(INFERRED)]).first()
-    return {c: next((kind for k, (kind, _) in enumerate(INFERRED) if found[f"{i}_{k}"]), "string")
-            for i, c in enumerate(text.columns)}
+def infer_types(text: DataFrame) -> dict[str, str]:
+    """Column types by name, as :func:`column_facts` finds them."""
+    return {r["column_name"]: r["inferred_type"] for r in column_facts(text).collect()}
 
 
 def apply_types(df: DataFrame, types: dict[str, str] | None, tokens: list[str] | None = None) -> DataFrame:
@@ -83,14 +101,28 @@ def read_csv(spark: SparkSession, path: str | list[str], types: dict[str, str] |
 
 
 def _files_by_header(spark: SparkSession, path: str | list[str], glob: str | None) -> list[list[str]]:
-    """The files of a read, grouped by their first line; only file names and
-    headers reach the driver."""
-    lines = spark.read.text(path, pathGlobFilter=glob) if glob else spark.read.text(path)
-    first = lines.where("_metadata.file_block_start = 0") \
-        .select(F.col("_metadata.file_path").alias("file"), "value", F.monotonically_increasing_id().alias("line")) \
-        .groupBy("file").agg(F.min_by("value", "line").alias("header"))
-    groups = first.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).collect()
-    return sorted(g["files"] for g in groups)
+    """The files of a read, grouped by their first line.  Spark lists the
+    files; only the start of each is opened, many at a time."""
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf)
+
+    def first_line(encoded: str) -> tuple[str, str]:
+        file = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(encoded))
+        stream = file.getFileSystem(conf).open(file)
+        codec = codecs.getCodec(file)
+        lines = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(
+            codec.createInputStream(stream) if codec else stream, "UTF-8"))
+        try:
+            return lines.readLine() or "", file.toString()
+        finally:
+            lines.close()
+
+    files = (spark.read.text(path, pathGlobFilter=glob) if glob else spark.read.text(path)).inputFiles()
+    groups: dict[str, list[str]] = {}
+    with ThreadPoolExecutor(HEADER_THREADS) as pool:
+        for header, file in pool.map(first_line, sorted(files)):
+            groups.setdefault(header, []).append(file)
+    return sorted(groups.values())
 
 
 def write_csv(df: DataFrame, path: str) -> None:
