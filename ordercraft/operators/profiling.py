@@ -28,37 +28,30 @@ def null_counts(df: DataFrame) -> DataFrame:
         .select("column_name", F.col("column_position").cast("long"), F.col("null_count").cast("long"))
 
 
-def duplicate_count(df: DataFrame) -> DataFrame:
-    """One row: ``row_count`` and ``duplicate_rows`` (rows minus distinct rows).
+def row_digest(df: DataFrame, columns: list[str] | None = None) -> Column:
+    """128 bits that stand for a whole row; rows get the same digest only if
+    they are equal, nulls included.  Far cheaper to shuffle than the row."""
+    cols = [F.col(f"`{c}`") for c in columns or df.columns]
+    # Hash functions skip nulls, so the places of nulls are hashed as well.
+    nulls = F.concat(*[F.when(c.isNull(), "1").otherwise("0") for c in cols])
+    return F.struct(F.xxhash64(nulls, *cols).alias("a"), F.xxhash64(*reversed(cols), nulls).alias("b"))
 
-    Grouping by every column treats nulls as equal, unlike a multi-column
-    ``count(DISTINCT ...)``.
-    """
-    groups = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("__n"))
+
+def duplicate_count(df: DataFrame) -> DataFrame:
+    """One row: ``row_count`` and ``duplicate_rows`` (rows minus distinct rows, nulls equal)."""
+    groups = df.groupBy(row_digest(df).alias("__row")).agg(F.count(F.lit(1)).alias("__n"))
     return groups.agg(F.coalesce(F.sum("__n"), F.lit(0)).cast("long").alias("row_count"),
                       F.coalesce(F.sum(F.col("__n") - 1), F.lit(0)).cast("long").alias("duplicate_rows"))
 
 
 def nulls_and_duplicates(df: DataFrame) -> DataFrame:
     """One row per column: ``column_name``, ``column_position``, ``null_count``,
-    plus the table's ``row_count`` and ``duplicate_rows``, from one scan.
+    plus the table's ``row_count`` and ``duplicate_rows``.
 
-    The rows are first grouped by every column (partial aggregation runs
-    before the shuffle, so copies collapse early); null counts are then sums
-    of group sizes over the groups where the column is missing.
+    Nulls are counted in a plain scan; only row digests are shuffled, to count
+    duplicates.
     """
-    cols = df.columns
-    groups = df.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias("__n"))
-    n = F.col("__n")
-    wide = groups.agg(
-        F.coalesce(F.sum(n), F.lit(0)).cast("long").alias("row_count"),
-        F.coalesce(F.sum(n - 1), F.lit(0)).cast("long").alias("duplicate_rows"),
-        *[F.coalesce(F.sum(F.when(_missing(df, c), n)), F.lit(0)).alias(f"c{i}") for i, c in enumerate(cols)])
-    stack = ", ".join(f"'{c.replace(chr(39), chr(39) * 2)}', {i + 1}L, c{i}" for i, c in enumerate(cols))
-    return wide.selectExpr("row_count", "duplicate_rows",
-                           f"stack({len(cols)}, {stack}) as (column_name, column_position, null_count)") \
-        .select("column_name", F.col("column_position").cast("long"), F.col("null_count").cast("long"),
-                "row_count", "duplicate_rows")
+    return with_scalars(null_counts(df), duplicate_count(df))
 
 
 def table_profile(name: str, df: DataFrame) -> DataFrame:

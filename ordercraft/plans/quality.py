@@ -15,7 +15,7 @@ from ordercraft.plans.cleaning import CleanTables
 from ordercraft.schema import KEYS, PRODUCT_MEASURES, RAW_TABLES, RAW_TIME_COLUMNS, RELATIONSHIPS
 from ordercraft.session import new_run_folder
 from ordercraft.sources.store import TableStore
-from ordercraft.sources.tables import RawTables
+from ordercraft.sources.tables import RawTables, table_files
 
 
 def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:
@@ -23,13 +23,26 @@ def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:
     return stack_tables([table_profile(name, df) for name, df in tables.items()])
 
 
+def _first_files(df: DataFrame, n: int) -> list[str]:
+    """The first files by name that hold ``n`` rows together, mostly one."""
+    chosen, missing = [], n
+    for file in table_files(df):
+        if missing <= 0:
+            break
+        chosen.append(file)
+        missing -= df.where(F.col("_metadata.file_path") == file).limit(missing).count()
+    return chosen
+
+
 def previews(tables: dict[str, DataFrame], n: int = 3) -> DataFrame:
     """The first ``n`` stored rows of each table (files by name), one row per
     value: text as stored in ``text_value``, numbers in ``number_value``, and
     null in both for a missing value.  The tables must be read from files."""
     frames = []
     for name, df in tables.items():
-        first = df.select("*", F.col("_metadata.file_name").alias("__file"), F.col("_metadata.row_index").alias("__row")) \
+        early = F.col("_metadata.file_path").isin(_first_files(df, n)) & (F.col("_metadata.row_index") < n)
+        first = df.where(early) \
+            .select("*", F.col("_metadata.file_name").alias("__file"), F.col("_metadata.row_index").alias("__row")) \
             .orderBy("__file", "__row").limit(n)
         values = []
         for at, field in enumerate(df.schema.fields, start=1):

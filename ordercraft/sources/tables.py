@@ -14,6 +14,12 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(source, name))
 
 
+def table_files(table: DataFrame) -> list[str]:
+    """The files behind ``table``, sorted, written as in ``_metadata.file_path``
+    (a file system without a host has one slash there, not three)."""
+    return sorted(f.replace(":///", ":/", 1) for f in table.inputFiles())
+
+
 class RawTables:
     """Lazy access to the raw tables of a folder: ``raw.shop_orders`` etc.
 
