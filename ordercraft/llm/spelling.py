@@ -51,9 +51,9 @@ def vocabulary(documents: DataFrame, text_column: str = "text", least_letters: i
 
 
 class SortedWords:
-    """A sorted word list that finds all words one edit away from another.
+    """A sorted word list that finds all pairs of words one edit apart.
 
-    The list is scanned in order with the edit distances between the sought
+    For each word, the rest of the list is scanned in order with the edit distances between the sought
     word and each prefix of the current one.  What a word shares with its
     predecessor keeps its distances, and only the three columns next to the
     diagonal can hold a distance of one.  When a prefix is already further
@@ -64,10 +64,16 @@ class SortedWords:
         self.words = sorted(words)
         self.shared = [0, *(len(commonprefix(pair)) for pair in zip(self.words, self.words[1:]))]
 
-    def near(self, sought: str) -> Iterator[str]:
+    def pairs(self) -> Iterator[tuple[str, str]]:
+        """Each pair once, the smaller word first."""
+        for at, word in enumerate(self.words):
+            for near in self._later(word, at + 1):
+                yield word, near
+
+    def _later(self, sought: str, at: int) -> Iterator[str]:
         padded, size = f"\0{sought}\0\0\0", len(sought)
         # Row d: distances between the first d letters and the sought word's first d - 1, d and d + 1.
-        rows, at = [(2, 0, 1)], 0
+        rows = [(2, 0, 1)]
         while at < len(self.words):
             word = self.words[at]
             del rows[self.shared[at] + 1:]
@@ -108,11 +114,12 @@ def near_pairs(words: DataFrame, tile: int = TILE) -> DataFrame:
         for rows in key_runs(batches, "unit"):
             turn = -1 if rows.column("tail")[0].as_py() else 1
             counts = dict(zip((w[::turn] for w in rows.column("word").to_pylist()), rows.column("n").to_pylist()))
-            group = SortedWords(list(counts))
-            found = [(word[::turn], near[::turn], counts[near]) for word in counts for near in group.near(word)]
+            found = list(SortedWords(list(counts)).pairs())
+            found += [(near, word) for word, near in found]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.string()),
-                 pa.array([f[2] for f in found], pa.int64())], names=["word", "near", "near_n"])
+                [pa.array([word[::turn] for word, _ in found], pa.string()),
+                 pa.array([near[::turn] for _, near in found], pa.string()),
+                 pa.array([counts[near] for _, near in found], pa.int64())], names=["word", "near", "near_n"])
 
     return units.mapInArrow(search, "word string, near string, near_n long").distinct()
 

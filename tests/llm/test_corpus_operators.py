@@ -247,19 +247,35 @@ def test_similar_licenses_are_told_apart():
                          "This work is licensed under the GNU General Public License v3": {"gpl-3.0"},
                          "Licensed under the Apache License, Version 2": {"apache-2.0"},
                          "Released under MIT License": {"mit"}, "under CC BY-NC 4.0": {"cc-by-nc-4.0"}}.items():
-        words = licenses.alnum_words(text.encode())
-        assert templates.matches(set(words)).keys() == templates.in_text(words).keys() == labels, text
+        assert templates.in_text(licenses.alnum_words(text.encode())).keys() == labels, text
+
+
+def test_restricted_licenses_never_get_the_plain_label():
+    templates = licenses.Templates(licenses.TEMPLATES, {}, licenses.THRESHOLD)
+    notice = licenses._GPL_NOTICE
+    scattered = " filler".join(f" {w}" + " filler" * 30 for w in "released under the mit license".split())
+    for text, labels in {
+            "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": {"cc-by-nc-4.0"},
+            "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": {"cc-by-sa-4.0"},
+            "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License": set(),
+            "licensed under a Creative Commons Attribution 4.0 International License": {"cc-by-4.0"},
+            "This work is licensed under the GNU Lesser General Public License, version 3": {"lgpl-3.0"},
+            "This work is licensed under the GNU Affero General Public License, version 3": {"agpl-3.0"},
+            notice.format(""): {"gpl-3.0"}, notice.format("Lesser "): {"lgpl-3.0"}, notice.format("Affero "): {"agpl-3.0"},
+            "// SPDX-License-Identifier: MIT\nimport x": {"mit"}, "# SPDX-License-Identifier: GPL-3.0-or-later": {"gpl-3.0"},
+            "# SPDX-License-Identifier: LGPL-3.0-only": {"lgpl-3.0"}, scattered: set()}.items():
+        assert templates.in_text(licenses.alnum_words(text.encode())).keys() == labels, text
 
 
 def test_template_filters_lose_no_match():
     rng = random.Random(2)
     vocabulary = [f"w{i}" for i in range(12)]
-    wording = {f"t{k}": [" ".join(rng.sample(vocabulary, rng.randint(1, 9)))] for k in range(20)}
-    templates = licenses.Templates(wording, {w.encode(): rng.randint(0, 9) for w in vocabulary}, 0.8)
+    wording = [" ".join(rng.sample(vocabulary, rng.randint(1, 9))) for _ in range(20)]
+    templates = licenses.Templates({"t": [licenses.Template(t) for t in wording]}, {w.encode(): rng.randint(0, 9) for w in vocabulary}, 0.8)
     for _ in range(300):
         block = {w.encode() for w in rng.sample(vocabulary, rng.randint(0, 12))}
-        shares = {k: len({w.encode() for w in t[0].split()} & block) / len(t[0].split()) for k, t in wording.items()}
-        assert templates.matches(block) == {k: s for k, s in shares.items() if s >= 0.8}
+        shares = [len({w.encode() for w in t.split()} & block) / len(t.split()) for t in wording]
+        assert sorted(templates.candidates(block)) == [k for k, s in enumerate(shares) if s >= 0.8]
 
 
 def test_fingerprints_add_up(odd_rows, no_rows):
