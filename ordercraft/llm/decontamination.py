@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordercraft.llm.text import LOWER_ALNUM, alnum_words, utf8_values
+from ordercraft.llm.text import LOWER_ALNUM, alnum_words, stored, utf8_values
 from ordercraft.sources.tables import read_table
 
 PHRASE_WORDS = 10
@@ -196,15 +196,17 @@ def _merge_found(left: pa.Array, right: pa.Array) -> pa.Array:
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id",
-               item_text: str = "text", phrase_words: int = PHRASE_WORDS, pass_bytes: int = PASS_BYTES) -> DataFrame:
-    """Add ``leaks`` to every document: its ``n_words``, the merged ``spans``
+               item_text: str = "text", phrase_words: int = PHRASE_WORDS, pass_bytes: int = PASS_BYTES,
+               found_column: str = "leaks") -> DataFrame:
+    """Add ``leaks`` (or ``found_column``) to every document: its ``n_words``, the merged ``spans``
     of words that benchmark phrases cover, and the ``items`` they come from.
 
     The benchmark is read in passes of about ``pass_bytes``, each a fixed
     query set that all documents are searched for where they stand, without a
-    shuffle.  Null or wordless texts and items hold nothing and match nothing;
+    shuffle.  What a pass found is stored before the next one, so the driver
+    holds one pass at a time.  Null or wordless texts and items hold nothing and match nothing;
     an item without an id is reported as ``None``; repeated items count once.
-    An existing column named ``leaks`` is replaced; other columns stay.
+    An existing column of that name is replaced; other columns stay.
     """
     queries = benchmark.select(F.col(item_id).cast("string").alias("item"), F.col(item_text).alias("text")) \
         .where("text is not null")
@@ -214,7 +216,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "text", i
     for k in range(passes):
         part = queries.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == k).collect()
         here = _search(F.col(text), Phrases([(r["item"], r["text"].encode()) for r in part], phrase_words))
-        found = found.withColumn("leaks", F.arrow_udf(_merge_found, _FOUND_DDL)(F.col("leaks"), here) if k else here)
+        found = found.withColumn(found_column, F.arrow_udf(_merge_found, _FOUND_DDL)(F.col(found_column), here) if k else here)
+        if k < passes - 1:
+            found = stored(found, "benchmark-pass")
     return found
 
 
@@ -241,14 +245,14 @@ def remove_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "text",
     is set anew where a text changed.  Documents of which no word is left are
     dropped; documents without a leak stay as they are.
     """
-    found = find_leaks(documents, benchmark, text, **options)
-    hit = F.size("leaks.spans") > 0
-    whole = hit & (F.aggregate("leaks.spans", F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"] + 1)
-                   == F.col("leaks.n_words"))
-    cleaned = found.where(~whole).withColumn(text, F.arrow_udf(_without_spans, "string")(F.col(text), F.col("leaks")))
+    found = find_leaks(documents, benchmark, text, found_column="__leaks", **options)
+    hit = F.size("__leaks.spans") > 0
+    whole = hit & (F.aggregate("__leaks.spans", F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"] + 1)
+                   == F.col("__leaks.n_words"))
+    cleaned = found.where(~whole).withColumn(text, F.arrow_udf(_without_spans, "string")(F.col(text), F.col("__leaks")))
     if length:
         cleaned = cleaned.withColumn(length, F.when(hit, F.length(text).cast("long")).otherwise(F.col(length)))
-    return cleaned.drop("leaks")
+    return cleaned.drop("__leaks")
 
 
 def find_leaks_job(spark: SparkSession, source: str) -> DataFrame:

@@ -3,8 +3,9 @@
 Every document gets a rate, the expected number of copies in the mix.  Among
 all rates that give each source its target number of words, the chosen ones
 are the closest to 1 in relative entropy; they have the form
-``min(max_copies, exp(lambda * tilt))`` with one ``lambda`` per source, which
-Newton's method finds on the convex dual.  Rates are then rounded to copies.
+``min(max_copies, exp(lambda * size))`` with one ``lambda`` per source, which
+Newton's method finds on the convex dual.  Rates are then rounded to copies,
+and what a source still lacks or has too much is made up by a few documents.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ TOLERANCE = 1e-9
 PARTS = 1_000_000
 # Starting points tried for each source's rounding; the closest one is taken.
 PHASES = 32
+# Documents per source whose copies may be changed after rounding.
+ADJUSTED = 8
 # Slices that documents of one source and size are numbered in.
 SLICES = 64
 
@@ -61,13 +64,16 @@ def balanced_rates(classes: DataFrame, targets: DataFrame, max_copies: int = MAX
 
     ``classes`` counts the documents (``n``) of each source and size.  One
     Newton step for all sources is one aggregation over it.  The solution is
-    bracketed from the start (all rates at the cap; all tilts at their
-    smallest), and a step that leaves the bracket is replaced by its middle.
+    bracketed from the start by what it would be if all documents had the
+    source's smallest or its word-weighted mean size, and a step that leaves
+    the bracket is replaced by its middle.
     """
     goal = F.log(F.col("target") / F.col("source_size"))
+    shortest, usual = F.col("least_size") / F.col("mean_size"), F.col("square_size") / F.col("source_size") / F.col("mean_size")
+    full, most = F.col("target") >= max_copies * F.col("source_size"), F.lit(math.log(max_copies)) / shortest
     state = targets.where("source_size > 0 and target > 0") \
-        .withColumns({"lambda": F.least(goal, F.lit(math.log(max_copies))), "low": F.least(goal, F.lit(0.0)),
-                      "high": F.lit(math.log(max_copies)), "gap": F.lit(1.0)})
+        .withColumns({"lambda": F.when(full, most).otherwise(goal / usual), "low": F.when(goal < 0, goal / shortest).otherwise(0.0),
+                      "high": F.when(goal < 0, goal / usual).otherwise(most), "gap": F.lit(1.0)})
     rate = F.exp(F.col("lambda") * tilt())
     words = F.col("n") * F.col("size")
     while True:
@@ -81,7 +87,7 @@ def balanced_rates(classes: DataFrame, targets: DataFrame, max_copies: int = MAX
             "high": F.when(under, F.col("high")).otherwise(F.col("lambda"))})
         newton = F.when(F.col("slope") > 0, F.col("lambda") - (F.col("got") - F.col("target")) / F.col("slope"))
         inside = (newton > F.col("low")) & (newton < F.col("high"))
-        settled = (F.col("gap") <= TOLERANCE) | (F.col("high") - F.col("low") < 1e-15)
+        settled = (F.col("gap") <= TOLERANCE) | (F.col("high") - F.col("low") < 1e-15 * F.greatest(F.lit(1.0), F.abs("high")))
         state = state.withColumn("lambda", F.when(settled, F.col("lambda")).when(inside, newton)
                                  .otherwise((F.col("low") + F.col("high")) / 2)) \
             .withColumn("settled", settled).drop("got", "slope").checkpoint()
@@ -91,9 +97,35 @@ def balanced_rates(classes: DataFrame, targets: DataFrame, max_copies: int = MAX
 
 
 def tilt():
-    """How strongly a document follows its source's lambda: from 1 for the
-    shortest to nearly 2 for those far longer than the source's mean."""
-    return 1 + F.col("size") / (F.col("size") + F.col("mean_size"))
+    """A document's size in units of its source's mean, which keeps lambdas near 1."""
+    return F.col("size") / F.col("mean_size")
+
+
+def adjustments(lined: DataFrame, gaps: DataFrame, max_copies: int = MAX_COPIES, adjusted: int = ADJUSTED) -> DataFrame:
+    """``s``, ``size`` and ``change``: copies to add to one document of that
+    size, so that each source comes as near its target as a few documents allow.
+
+    ``lined`` holds each source's sizes with the ``copies`` of their first
+    document and ``gaps`` the words (``rest``) each source lacks.  Up to
+    ``adjusted`` sizes take part, those around a third of the gap first.  All
+    combinations of changes are tried one document at a time; of those with
+    equal sums, one goes on, so their number stays small.
+    """
+    near = F.abs(F.col("size") - F.abs("rest") / 3)
+    picked = lined.where("size > 0").join(gaps, "s") \
+        .withColumn("k", F.row_number().over(Window.partitionBy("s").orderBy(near, "size"))) \
+        .where(F.col("k") <= adjusted).select("s", "k", "size", "copies")
+    tried = gaps.where("rest <> 0").select("s", "rest", F.array().cast("array<struct<size: long, change: int>>").alias("changes"))
+    for k in range(1, adjusted + 1):
+        one = picked.where(F.col("k") == k).select("s", "size", "copies")
+        steps = F.explode(F.coalesce(F.sequence(-F.col("copies"), max_copies - F.col("copies")), F.array(F.lit(0))))
+        change = F.when(F.col("change") != 0, F.array(F.struct("size", "change"))).otherwise(F.array())
+        tried = tried.join(one, "s", "left").withColumn("change", steps) \
+            .select("s", (F.col("rest") - F.coalesce(F.col("size") * F.col("change"), F.lit(0))).alias("rest"),
+                    F.concat("changes", change).alias("changes")) \
+            .groupBy("s", "rest").agg(F.min(F.struct(F.size("changes").alias("n"), "changes"))["changes"].alias("changes"))
+    best = F.min(F.struct(F.abs("rest").alias("gap"), F.size("changes").alias("n"), "changes"))["changes"]
+    return tried.groupBy("s").agg(best.alias("changes")).select("s", F.inline("changes"))
 
 
 def mix_copies(documents: DataFrame, size: str, source: str = "source", weights: tuple[int, ...] = WEIGHTS,
@@ -102,9 +134,9 @@ def mix_copies(documents: DataFrame, size: str, source: str = "source", weights:
 
     Copies are rounded systematically: documents of a source stand in order
     of size, fractions of a copy add up along that line, and a document gets
-    one more whenever the sum passes a whole number.  So a source ends within
-    about one large document of its target; of several starting points for the
-    sum, the one that ends closest is taken.  Reruns agree.  The line is
+    one more whenever the sum passes a whole number.  Of several starting points
+    for the sum, the one that ends closest is taken, and :func:`adjustments`
+    close what gap is left.  Reruns agree.  The line is
     summed over counts per size first; documents of one size are numbered in
     slices, so no task holds a whole source or size.
 
@@ -120,7 +152,9 @@ def mix_copies(documents: DataFrame, size: str, source: str = "source", weights:
     slices = stored(keyed.groupBy("s", "size", "slice").agg(F.count("*").alias("n")), "mix-sizes")
     classes = slices.groupBy("s", "size").agg(F.sum("n").alias("n"))
     sources = classes.groupBy("s").agg(F.sum(F.col("n") * F.col("size")).alias("source_size"),
-                                       F.sum("n").alias("documents")) \
+                                       F.sum("n").alias("documents"),
+                                       F.min(F.when(F.col("size") > 0, F.col("size"))).alias("least_size"),
+                                       F.sum(F.col("n") * F.pow("size", F.lit(2))).alias("square_size")) \
         .withColumn("mean_size", F.col("source_size") / F.col("documents"))
     duals = balanced_rates(classes, source_targets(sources, weights, share, max_copies), max_copies)
 
@@ -133,18 +167,22 @@ def mix_copies(documents: DataFrame, size: str, source: str = "source", weights:
     phased = lined.withColumn("phase", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long"),
                                                             F.lit(PARTS // PHASES).cast("long"))))
     taken = F.expr(f"sum(size * ((start + n * parts + phase) div {PARTS} - (start + phase) div {PARTS}))")
-    phases = phased.groupBy("s", "phase").agg(F.abs(taken - F.first("target")).alias("gap")) \
-        .groupBy("s").agg(F.min(F.struct("gap", "phase"))["phase"].alias("phase"))
-    lined = lined.join(phases, "s").withColumn("start", F.col("start") + F.col("phase")).drop("n", "phase")
+    phases = phased.groupBy("s", "phase").agg((F.round(F.first("target")).cast("long") - taken).alias("rest")) \
+        .groupBy("s").agg(F.min(F.struct(F.abs("rest"), "phase", "rest")).alias("best")).select("s", "best.phase", "best.rest")
+    lined = stored(lined.join(phases, "s").withColumn("start", F.col("start") + F.col("phase")).drop("n", "phase"), "mix-line")
+    first_copies = F.expr(f"cast((start + parts) div {PARTS} - start div {PARTS} as int)")
+    changes = adjustments(lined.select("s", "size", first_copies.alias("copies")), lined.select("s", "rest").distinct(), max_copies)
+    lined = lined.drop("rest").join(changes, ["s", "size"], "left")
     in_class = Window.partitionBy("s", "size").orderBy("slice") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sliced = slices.withColumn("ahead", F.sum("n").over(in_class) - F.col("n")).drop("n").join(lined, ["s", "size"])
 
     number = F.row_number().over(Window.partitionBy("s", "size", "slice").orderBy("h"))
-    return keyed.join(sliced, ["s", "size", "slice"]) \
-        .withColumn("end", F.col("start") + (F.col("ahead") + number) * F.col("parts")) \
+    adjusted = F.when(F.col("place") == 1, F.col("change"))
+    return keyed.join(sliced, ["s", "size", "slice"]).withColumn("place", F.col("ahead") + number) \
+        .withColumn("end", F.col("start") + F.col("place") * F.col("parts")) \
         .select("row.*", "source_size", "target",
-                F.expr(f"cast(end div {PARTS} - (end - parts) div {PARTS} as int)").alias("copies"))
+                (F.expr(f"cast(end div {PARTS} - (end - parts) div {PARTS} as int)") + F.coalesce(adjusted, F.lit(0))).alias("copies"))
 
 
 def word_count(text: str):

@@ -26,6 +26,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from ordercraft.llm.text import LOWER, bit_counts, utf8_values
 from ordercraft.sources.tables import read_table
 
+# Text that one slice of neighbouring documents holds.
+SLICE_BYTES = 64 << 20
 EXACT_LANES = 8
 SIGN_LANES = 128
 
@@ -72,10 +74,13 @@ def with_next(documents: DataFrame, id_column: str, slices: int | None = None) -
     one in its own slice: ``slice``, and ``guest`` for the extra copy of the
     following slice's first document.
 
-    Cut points come from approximate quantiles of the ids.  The text moves
+    Cut points come from approximate quantiles of the ids, and there are enough
+    slices for each to hold about ``SLICE_BYTES`` of text.  The text moves
     once; only one document per slice is copied.
     """
-    slices = slices or max(8, 2 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    if not slices:
+        total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        slices = max(2 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // SLICE_BYTES), 8)
     cuts = documents.select(id_column).dropna().approxQuantile(id_column, [i / slices for i in range(1, slices)], 0.001)
     at = F.lit(0)
     if cuts:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ordercraft.llm.text import LOWER, bit_counts, stored, utf8_values, word_spans
 from ordercraft.operators.graph import connected_components
+from ordercraft.operators.profiling import row_digest
 from ordercraft.sources.tables import read_table
 
 SHINGLE_WORDS = 4
@@ -169,12 +170,19 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
 def keep_first_of_groups(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                          shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The documents with one left of each near-duplicate group: the one with
-    the smallest id.  Columns are unchanged; of rows that share an id, one
-    stays; rows with a null id stay only if their whole group has none."""
-    kept = near_duplicates(documents, id_column, text_column, shingle_words, max_bits) \
-        .where(F.col(id_column).eqNullSafe(F.col("component_id"))).select(F.col(id_column).alias("__kept")).distinct()
-    return documents.join(kept, documents[id_column].eqNullSafe(kept["__kept"]), "left_semi") \
-        .dropDuplicates([id_column])
+    the smallest id, of equals the one with the smallest row digest.  Columns
+    are unchanged.  Ids may be null or shared; equal rows count as one."""
+    row = row_digest(documents)
+    prints = stored(documents.select(F.col(id_column).alias("id"), row.alias("row"),
+                                     fingerprint_column(F.col(text_column), shingle_words).alias("print")),
+                    "simhash-rows")
+    distinct = prints.select("print").distinct()
+    linked = connected_components(close_links(distinct, "print", max_bits), "a", "b")
+    group = F.coalesce("component", "print").alias("group")
+    kept = prints.join(linked, F.col("print") == F.col("node"), "left").select("id", "row", group) \
+        .groupBy("group").agg(F.min(F.struct(F.col("id").isNull(), "id", "row"))["row"].alias("__kept"))
+    return documents.withColumn("__row", row).join(kept, F.col("__row") == F.col("__kept"), "left_semi") \
+        .dropDuplicates(["__row"]).drop("__row")
 
 
 def near_duplicates_job(spark: SparkSession, source: str) -> DataFrame:
