@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordercraft.llm.text import LOWER_ALNUM, alnum_words, stored, utf8_values
+from ordercraft.llm.text import LOWER_ALNUM, alnum_words, stored, text_pieces, utf8_values
 from ordercraft.sources.tables import read_table
 
 PHRASE_WORDS = 10
@@ -186,7 +186,7 @@ def _search(text: Column, phrases: Phrases) -> Column:
     @F.arrow_udf(_FOUND_DDL)
     def benchmark_phrases(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.array(phrases.scan(utf8_values(texts)), type=_FOUND)
+            yield pa.array([found for piece in text_pieces(texts) for found in phrases.scan(piece)], type=_FOUND)
 
     return benchmark_phrases(text)
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordercraft.llm.text import utf8_values
+from ordercraft.llm.text import text_pieces
 from ordercraft.sources.tables import read_table
 
 # The training sample: so many excerpts of each language, of so many characters.
@@ -204,7 +204,7 @@ def language_column(text: Column, model: LanguageModel) -> Column:
     @F.arrow_udf("struct<lang: string, score: double>")
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            found = model.pooled(utf8_values(texts))
+            found = np.concatenate([model.pooled(piece) for piece in text_pieces(texts)] or [model.pooled([])])
             yield pa.StructArray.from_arrays([pa.array([model.languages[k] for k in found.argmax(axis=1)], pa.string()),
                                               pa.array(found.max(axis=1))], names=["lang", "score"])
 

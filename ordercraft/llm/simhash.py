@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordercraft.llm.text import LOWER, bit_counts, stored, utf8_values, word_spans
+from ordercraft.llm.text import LOWER, bit_counts, stored, text_pieces, word_spans
 from ordercraft.operators.graph import connected_components
 from ordercraft.operators.profiling import row_digest
 from ordercraft.sources.tables import read_table
@@ -53,7 +53,7 @@ def fingerprint_column(text: Column, shingle_words: int = SHINGLE_WORDS) -> Colu
     @F.arrow_udf("long")
     def simhash(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            prints = np.array([fingerprint(t, shingle_words) for t in utf8_values(texts)], dtype=np.uint64)
+            prints = np.array([fingerprint(t, shingle_words) for piece in text_pieces(texts) for t in piece], dtype=np.uint64)
             yield pa.array(prints.view(np.int64))
 
     return simhash(text)

@@ -17,6 +17,8 @@ from ordercraft.session import new_run_folder
 # turns every ASCII byte that is neither a letter nor a digit into a space.
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 LOWER_ALNUM = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in LOWER)
+# Texts of a batch that are worked on together.
+PIECE_ROWS = 500
 
 
 def utf8_values(column: pa.Array) -> list[bytes | None]:
@@ -25,6 +27,13 @@ def utf8_values(column: pa.Array) -> list[bytes | None]:
     return column.cast(binary).to_pylist()
 
 
+def text_pieces(column: pa.Array, rows: int = PIECE_ROWS) -> Iterator[list[bytes | None]]:
+    """The texts of an Arrow column, ``rows`` at a time, for work that needs
+    several times the memory of its texts."""
+    for at in range(0, len(column), rows):
+        yield utf8_values(column.slice(at, rows))
+
+
 def alnum_words(text: bytes | None) -> list[bytes]:
     """Lower-cased words: runs of letters, digits and non-ASCII characters."""
     return text.translate(LOWER_ALNUM).split() if text else []
