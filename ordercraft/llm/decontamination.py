@@ -182,32 +182,40 @@ def _merged(left: dict, right: dict) -> dict:
     return {"n_words": left["n_words"], "spans": spans, "items": sorted({*left["items"], *right["items"]})}
 
 
-def _search(text: Column, phrases: Phrases) -> Column:
-    @F.arrow_udf(_FOUND_DDL)
-    def benchmark_phrases(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield pa.array([found for piece in text_pieces(texts) for found in phrases.scan(piece)], type=_FOUND)
-
-    return benchmark_phrases(text)
-
-
-def _merge_found(left: pa.Array, right: pa.Array) -> pa.Array:
-    return pa.array([_merged(a, b) for a, b in zip(left.to_pylist(), right.to_pylist())], type=_FOUND)
-
-
-def find_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id",
-               item_text: str = "text", phrase_words: int = PHRASE_WORDS, pass_bytes: int = PASS_BYTES,
-               found_column: str = "leaks") -> DataFrame:
-    """Add ``leaks`` (or ``found_column``) to every document: its ``n_words``, the merged ``spans``
-    of words that benchmark phrases cover, and the ``items`` they come from.
-
-    The benchmark is read in passes of about ``pass_bytes``, each a fixed
-    query set that all documents are searched for where they stand, without a
-    shuffle.  What a pass found is stored before the next one, so the driver
-    holds one pass at a time.  Null or wordless texts and items hold nothing and match nothing;
-    an item without an id is reported as ``None``; repeated items count once.
-    An existing column of that name is replaced; other columns stay.
-    """
+def _without_spans(text: bytes, spans: list[dict]) -> str:
+    """The text without the words of ``spans`` and what stands between them."""
+    gap = np.frombuffer(text.translate(LOWER_ALNUM), np.uint8) == ord(" ")
+    starts = np.flatnonzero(~gap & np.r_[True, gap[:-1]])
+    kept, at = [], 0
+    for span in spans:
+        kept.append(text[at:starts[span["first"]]])
+        at = starts[span["last"] + 1] if span["last"] + 1 < len(starts) else len(text)
+    return b"".join([*kept, text[at:]]).decode()
+
+
+def _search(text: Column, earlier: Column, phrases: Phrases, cut: bool) -> Column:
+    """What ``phrases`` and the ``earlier`` passes find in each text, and with
+    ``cut`` the text that is left where something was found."""
+    kind = pa.struct([*_FOUND, *([("cleaned", pa.string())] if cut else [])])
+
+    @F.arrow_udf(_FOUND_DDL[:-1] + ", cleaned: string>" if cut else _FOUND_DDL)
+    def benchmark_phrases(texts: pa.Array, before: pa.Array) -> pa.Array:
+        found, before = [], before.to_pylist()
+        for piece in text_pieces(texts):
+            for value, here in zip(piece, phrases.scan(piece)):
+                if before[len(found)]:
+                    here = _merged(before[len(found)], here)
+                if cut and here["spans"]:
+                    here["cleaned"] = _without_spans(value, here["spans"])
+                found.append(here)
+        return pa.array(found, type=kind)
+
+    # Filters on the result must not be pushed below it, or texts are searched twice.
+    return benchmark_phrases.asNondeterministic()(text, earlier)
+
+
+def _with_leaks(documents: DataFrame, benchmark: DataFrame, name: str, cut: bool, text: str = "text", item_id: str = "item_id",
+                item_text: str = "text", phrase_words: int = PHRASE_WORDS, pass_bytes: int = PASS_BYTES) -> DataFrame:
     queries = benchmark.select(F.col(item_id).cast("string").alias("item"), F.col(item_text).alias("text")) \
         .where("text is not null")
     total = queries.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -215,26 +223,28 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "text", i
     found = documents
     for k in range(passes):
         part = queries.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == k).collect()
-        here = _search(F.col(text), Phrases([(r["item"], r["text"].encode()) for r in part], phrase_words))
-        found = found.withColumn(found_column, F.arrow_udf(_merge_found, _FOUND_DDL)(F.col(found_column), here) if k else here)
+        phrases = Phrases([(r["item"], r["text"].encode()) for r in part], phrase_words)
+        earlier = F.col(name) if k else F.lit(None).cast(_FOUND_DDL)
+        found = found.withColumn(name, _search(F.col(text), earlier, phrases, cut and k == passes - 1))
         if k < passes - 1:
             found = stored(found, "benchmark-pass")
     return found
 
 
-def _without_spans(texts: pa.Array, leaks: pa.Array) -> pa.Array:
-    cleaned = []
-    for text, leak in zip(utf8_values(texts), leaks.to_pylist()):
-        if leak["spans"]:
-            gap = np.frombuffer(text.translate(LOWER_ALNUM), np.uint8) == ord(" ")
-            starts = np.flatnonzero(~gap & np.r_[True, gap[:-1]])
-            kept, at = [], 0
-            for span in leak["spans"]:
-                kept.append(text[at:starts[span["first"]]])
-                at = starts[span["last"] + 1] if span["last"] + 1 < len(starts) else len(text)
-            text = b"".join([*kept, text[at:]])
-        cleaned.append(None if text is None else text.decode())
-    return pa.array(cleaned, type=pa.string())
+def find_leaks(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
+    """Add ``leaks`` to every document: its ``n_words``, the merged ``spans``
+    of words that benchmark phrases cover, and the ``items`` they come from.
+
+    Options: the columns ``text``, ``item_id`` and ``item_text``,
+    ``phrase_words`` and ``pass_bytes``.  The benchmark is read in passes of
+    about ``pass_bytes``, each a fixed query set that all documents are searched
+    for where they stand, without a shuffle.  What a pass found is stored
+    before the next one, so the driver holds one pass at a time.  Null or
+    wordless texts and items hold nothing and match nothing; an item without an
+    id is reported as ``None``; repeated items count once.  An existing column
+    named ``leaks`` is replaced; other columns stay.
+    """
+    return _with_leaks(documents, benchmark, "leaks", cut=False, **options)
 
 
 def remove_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "text", length: str | None = "n_chars",
@@ -243,13 +253,14 @@ def remove_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "text",
 
     ``length``, if given, names the column that holds the text's length and
     is set anew where a text changed.  Documents of which no word is left are
-    dropped; documents without a leak stay as they are.
+    dropped; documents without a leak stay as they are.  Options are those of
+    :func:`find_leaks`.
     """
-    found = find_leaks(documents, benchmark, text, found_column="__leaks", **options)
+    found = _with_leaks(documents, benchmark, "__leaks", cut=True, text=text, **options)
     hit = F.size("__leaks.spans") > 0
     whole = hit & (F.aggregate("__leaks.spans", F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"] + 1)
                    == F.col("__leaks.n_words"))
-    cleaned = found.where(~whole).withColumn(text, F.arrow_udf(_without_spans, "string")(F.col(text), F.col("__leaks")))
+    cleaned = found.where(~whole).withColumn(text, F.when(hit, F.col("__leaks.cleaned")).otherwise(F.col(text)))
     if length:
         cleaned = cleaned.withColumn(length, F.when(hit, F.length(text).cast("long")).otherwise(F.col(length)))
     return cleaned.drop("__leaks")

@@ -8,7 +8,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordercraft.session import new_run_folder
@@ -19,6 +19,14 @@ LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 LOWER_ALNUM = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in LOWER)
 # Texts of a batch that are worked on together.
 PIECE_ROWS = 500
+# Rows that Spark hands to Python at once.  Its default suits short rows; with
+# whole texts it takes hundreds of megabytes per task.
+ROWS_PER_BATCH = 1000
+
+
+def hand_over_in_small_batches(spark: SparkSession) -> None:
+    """Let this session pass texts to Python in batches of moderate size."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_PER_BATCH))
 
 
 def utf8_values(column: pa.Array) -> list[bytes | None]:
