@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordercraft.llm.text import stored, utf8_values
+from ordercraft.llm.text import utf8_values
 from ordercraft.sources.tables import read_table
 
 # A position ends a chunk when the top bits of its hash are zero ...
@@ -127,7 +127,8 @@ def repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_colu
     that share an id are one document.  Copies within one document are not
     looked for.  Other columns are not read.
     """
-    cut = stored(passages(documents, id_column, text_column, passage_words), "text-passages")
+    # Cut twice, once to count and once to look up: storing the runs takes more disk than the texts.
+    cut = passages(documents, id_column, text_column, passage_words)
     shared = cut.groupBy("digest").agg(F.min("id").alias("original"), F.max("id").alias("latest")) \
         .where("original < latest").drop("latest")
     copied = F.col("original") < F.col("id")

@@ -326,7 +326,7 @@ def test_sources_hold_the_whole_passage(spark):
 
 
 def test_backoff_scores_against_counts(spark, odd_rows, no_rows):
-    texts = {1: "a b c a b", 2: "a b d", 3: "b c", 4: " ", 5: None}
+    texts = {1: "a b c a b", 2: "a b d", 3: "b c", 4: " ", 5: None, 6: "a a a b a"}
     rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     words = {k: (t or "").split() for k, t in texts.items()}
     count = Counter(w for ws in words.values() for w in ws)
@@ -335,7 +335,8 @@ def test_backoff_scores_against_counts(spark, odd_rows, no_rows):
         for i, w in enumerate(words[r.doc_id]):
             pair = tuple(words[r.doc_id][i - 1:i + 1]) if i else None
             others = sum(p == pair for k, ws in words.items() if k != r.doc_id for p in zip(ws, ws[1:]))
-            expected += np.log(others / count[pair[0]] if others else 0.4 * count[w] / sum(count.values()))
+            before = sum(ws.count(pair[0]) for k, ws in words.items() if k != r.doc_id) if others else 0
+            expected += np.log(others / before if others else 0.4 * count[w] / sum(count.values()))
         assert r.log_score == pytest.approx(expected) and r.n_words == len(words[r.doc_id])
         assert (r.score is None) == (r.n_words == 0)
     assert backoff_scores.backoff_scores(odd_rows).count() == 10
