@@ -131,11 +131,15 @@ def repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_colu
     cut = passages(documents, id_column, text_column, passage_words)
     shared = cut.groupBy("digest").agg(F.min("id").alias("original"), F.max("id").alias("latest")) \
         .where("original < latest").drop("latest")
+    # Both word numbers travel in one column; a run is shorter than its passage and one chunk.
+    placed = cut.select("id", "digest", (F.col("word") * F.lit(1 << 16).cast("long") + F.col("until") - F.col("word")).alias("place"))
     copied = F.col("original") < F.col("id")
     before = Window.partitionBy("id").orderBy("word", "until", "original")
     earlier = before.rowsBetween(Window.unboundedPreceding, -1)
     # Stretches overlap, so each one only adds the words after the furthest end so far.
-    hits = cut.join(shared, "digest").drop("digest") \
+    hits = placed.join(shared, "digest") \
+        .select("id", "original", F.shiftright("place", 16).alias("word"),
+                (F.shiftright("place", 16) + F.col("place").bitwiseAND(F.lit(0xFFFF))).alias("until")) \
         .withColumns({"covered": F.max("until").over(earlier),
                       "gone": F.max(F.when(copied, F.col("until"))).over(earlier)}) \
         .withColumn("run", F.sum(F.when(F.col("word") <= F.col("covered"), 0).otherwise(1)).over(before))
