@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import sys
 from collections import defaultdict
-from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
@@ -18,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordercraft.llm.text import LOWER_ALNUM, alnum_words, stored, text_pieces, utf8_values
+from ordercraft.llm.text import LOWER_ALNUM, alnum_words, stored, text_pieces
 from ordercraft.sources.tables import read_table
 
 PHRASE_WORDS = 10
