@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+import unicodedata
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,6 +32,31 @@ def normalize_upper(col: Column | str) -> Column:
     return strip_ws(F.upper(c))
 
 
+def _accent_table() -> tuple[str, str]:
+    """Characters with accents and their base letters, in the same order; the
+    combining marks at the end have no counterpart, so translating drops them."""
+    accented, plain, marks = [], [], []
+    for c in map(chr, range(0x80, 0x10000)):
+        if unicodedata.category(c).startswith("M"):
+            marks.append(c)
+            continue
+        base = "".join(d for d in unicodedata.normalize("NFD", c) if not unicodedata.category(d).startswith("M"))
+        if len(base) == 1 and base != c:
+            accented.append(c)
+            plain.append(base)
+    return "".join(accented + marks), "".join(plain)
+
+
+ACCENTED, PLAIN = _accent_table()
+
+
+def comparison_key(col: Column | str) -> Column:
+    """Text reduced to what tells names apart: no accents, and single spaces in
+    place of hyphens, apostrophes and everything else but letters and digits."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.btrim(F.regexp_replace(F.translate(c, ACCENTED, PLAIN), r"[^\p{L}\p{Nd}]+", " "))
+
+
 def duckdb_whitespace_literal() -> str:
     """The same character set as a DuckDB string expression (for reference SQL)."""
     return "||".join(f"chr({ord(ch)})" for ch in WHITESPACE)

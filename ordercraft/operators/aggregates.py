@@ -83,11 +83,6 @@ def fill_with_medians(df: DataFrame, cols: list[str]) -> DataFrame:
     return joined.withColumns(filled).select(*df.columns)
 
 
-def count_where(df: DataFrame, predicates: dict[str, Column]) -> DataFrame:
-    """One row: how many rows meet each predicate (nulls count as false)."""
-    return df.agg(*[F.count_if(F.coalesce(p, F.lit(False))).alias(n) for n, p in predicates.items()])
-
-
 def grouped_median(df: DataFrame, keys: list[str], value: str, buckets: int = 64,
                    accuracy: int = 10000, few_groups: bool = False) -> DataFrame:
     """Exact median of ``value`` per group without holding a group in one place.

@@ -67,12 +67,6 @@ def table_profile(name: str, df: DataFrame) -> DataFrame:
                     "duplicate_rows"))
 
 
-def preview(df: DataFrame, n: int = 3, order_by: list[str] | None = None) -> DataFrame:
-    """The first ``n`` rows in a repeatable order (all columns by default)."""
-    cols = order_by or df.columns
-    return df.orderBy(*[F.col(f"`{c}`").asc_nulls_first() for c in cols]).limit(n)
-
-
 def null_patterns(name: str, df: DataFrame) -> DataFrame:
     """Which columns are missing together, and in how many rows."""
     cols = df.columns
@@ -121,12 +115,5 @@ def check_relationship(child_name: str, child: DataFrame, child_col: str,
         "child_rows", "null_rows", "orphan_rows", "orphan_values")
 
 
-def conflicting_values(df: DataFrame, key: str, cols: list[str]) -> DataFrame:
-    """Keys carrying more than one distinct combination of ``cols``."""
-    per = (df.select(key, *cols).distinct().groupBy(key)
-           .agg(F.count(F.lit(1)).alias("distinct_values")))
-    return per.where(F.col("distinct_values") > 1)
-
-
 def stack_tables(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)

@@ -10,7 +10,7 @@ from ordercraft.functions.money import percent
 from ordercraft.functions.time import is_unparsable
 from ordercraft.operators.aggregates import approx_column_medians, with_scalars
 from ordercraft.operators.profiling import (check_key, check_relationship, null_patterns, nulls_and_duplicates,
-                                            preview, stack_tables, table_profile)
+                                            stack_tables, table_profile)
 from ordercraft.plans.cleaning import CleanTables
 from ordercraft.schema import KEYS, PRODUCT_MEASURES, RAW_TABLES, RAW_TIME_COLUMNS, RELATIONSHIPS
 from ordercraft.session import new_run_folder
