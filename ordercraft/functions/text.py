@@ -50,11 +50,15 @@ def _accent_table() -> tuple[str, str]:
 ACCENTED, PLAIN = _accent_table()
 
 
+def without_accents(col: Column | str) -> Column:
+    """Letters without their accents; combining marks go."""
+    return F.translate(F.col(col) if isinstance(col, str) else col, ACCENTED, PLAIN)
+
+
 def comparison_key(col: Column | str) -> Column:
     """Text reduced to what tells names apart: no accents, and single spaces in
     place of hyphens, apostrophes and everything else but letters and digits."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.btrim(F.regexp_replace(F.translate(c, ACCENTED, PLAIN), r"[^\p{L}\p{Nd}]+", " "))
+    return F.btrim(F.regexp_replace(without_accents(col), r"[^\p{L}\p{Nd}]+", " "))
 
 
 def duckdb_whitespace_literal() -> str:

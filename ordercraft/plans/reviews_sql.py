@@ -44,3 +44,13 @@ b AS (
 SELECT customer_state, CAST(n AS BIGINT) AS answered_reviews, CAST(w AS BIGINT) AS within_sla,
   {pct('w', 'n')} AS within_sla_percentage, mean_answer_hours
 FROM b"""
+
+REVIEW_COMPLAINT_WORDS_SQL = """WITH texts AS (
+  SELECT review_id, review_score, unnest([review_comment_title, review_comment_message]) AS t FROM reviews),
+used AS (
+  SELECT DISTINCT review_id, review_score, unnest(regexp_extract_all(strip_accents(lower(t)), '\\p{L}+')) AS word FROM texts),
+usual AS (
+  SELECT avg(CAST(review_score <= 2 AS INT)) AS share FROM (SELECT DISTINCT review_id, review_score FROM used))
+SELECT word, CAST(count(*) AS BIGINT) AS reviews, CAST(count(*) FILTER (review_score <= 2) AS BIGINT) AS low_reviews,
+  avg(CAST(review_score <= 2 AS INT)) AS low_share, avg(CAST(review_score <= 2 AS INT)) / nullif(any_value(share), 0) AS lift
+FROM used, usual GROUP BY word"""
