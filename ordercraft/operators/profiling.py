@@ -28,6 +28,17 @@ def null_counts(df: DataFrame) -> DataFrame:
         .select("column_name", F.col("column_position").cast("long"), F.col("null_count").cast("long"))
 
 
+def value_counts(df: DataFrame) -> DataFrame:
+    """One row per column: ``column_name``, ``row_count``, ``missing_values``
+    and ``distinct_values``, the exact number of different values present."""
+    counts = [c for i, name in enumerate(df.columns) for c in (
+        F.count_if(_missing(df, name)).alias(f"m{i}"),
+        F.count_distinct(F.when(~_missing(df, name), F.col(f"`{name}`"))).alias(f"d{i}"))]
+    rows = [F.struct(F.lit(name).alias("column_name"), "row_count", F.col(f"m{i}").alias("missing_values"),
+                     F.col(f"d{i}").alias("distinct_values")) for i, name in enumerate(df.columns)]
+    return df.agg(F.count("*").alias("row_count"), *counts).select(F.inline(F.array(*rows)))
+
+
 def row_digest(df: DataFrame, columns: list[str] | None = None) -> Column:
     """128 bits that stand for a whole row; rows get the same digest only if
     they are equal, nulls included.  Far cheaper to shuffle than the row."""

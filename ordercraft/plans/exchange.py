@@ -7,10 +7,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordercraft.operators.profiling import stack_tables
+from ordercraft.operators.profiling import stack_tables, value_counts
 from ordercraft.plans.cleaning import CleanTables, clean_orders
 from ordercraft.schema import RAW_TYPES
 from ordercraft.session import new_run_folder
+from ordercraft.sources.archive import read_archive
 from ordercraft.sources.csv_files import apply_types, column_facts, read_csv, write_csv
 from ordercraft.sources.store import TableStore
 from ordercraft.sources.zipped import read_zipped_csv
@@ -71,6 +72,20 @@ def ingest_untyped_csv(spark: SparkSession, landing: str, store: TableStore, tab
     return stack_tables(found)
 
 
+def ingest_dataset_archive(spark: SparkSession, archive: str, store: TableStore,
+                           types: dict[str, dict[str, str]] | None = None) -> DataFrame:
+    """Load every CSV file of one ZIP archive into a typed table of the store.
+
+    The whole archive is unpacked and checked before the first table is
+    replaced, so a damaged one changes nothing.  Returns one row per column:
+    table_name, column_name, row_count, missing_values, distinct_values.
+    """
+    scratch = TableStore(spark, new_run_folder(spark, "unpacked_archive"))
+    tables = read_archive(spark, archive, scratch, types or RAW_TYPES)
+    return stack_tables([value_counts(store.replace(name, rows)).select(F.lit(name).alias("table_name"), "*")
+                         for name, rows in sorted(tables.items())])
+
+
 def export_csv(tables: dict[str, DataFrame], root: str) -> DataFrame:
     """Write each table to ``root/<name>`` (replacing it) and count what reads back."""
     spark = next(iter(tables.values())).sparkSession

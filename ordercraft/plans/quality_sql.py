@@ -121,10 +121,6 @@ AUDIT_CLEANED_TABLES_SQL = with_ctes(CLEAN_CUSTOMERS, CLEAN_ORDERS, CLEAN_PRODUC
     f"AS duplicate_rows"
     for name, (cte, cols) in _CLEANED_COLUMNS.items() for c, d in cols)
 
-INGEST_RAW_CSV_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS row_count, "
-    f"CAST({len(types)} AS BIGINT) AS column_count FROM {t}" for t, types in RAW_TYPES.items())
-
 
 def _preview(table: str, columns: dict[str, str]) -> str:
     """The first three rows of a table, one row per value."""

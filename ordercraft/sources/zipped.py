@@ -3,7 +3,7 @@
 Each archive is one ``binaryFile`` row, so archives are spread over tasks;
 inside a task the member is parsed as a stream and emitted in batches, and
 nothing is extracted to disk.  A single archive must stay under the 2 GiB
-limit of one binary value.
+limit of one binary value; ``ordercraft.sources.archive`` reads larger ones.
 """
 
 from __future__ import annotations
