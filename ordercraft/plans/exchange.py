@@ -7,9 +7,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordercraft.operators.changes import changes
 from ordercraft.operators.profiling import stack_tables, value_counts
 from ordercraft.plans.cleaning import CleanTables, clean_orders
-from ordercraft.schema import RAW_TYPES
+from ordercraft.schema import KEYS, RAW_TYPES
 from ordercraft.session import new_run_folder
 from ordercraft.sources.archive import read_archive
 from ordercraft.sources.csv_files import apply_types, column_facts, read_csv, write_csv
@@ -86,6 +87,14 @@ def ingest_dataset_archive(spark: SparkSession, archive: str, store: TableStore,
                          for name, rows in sorted(tables.items())])
 
 
+def diff_raw_exports(earlier: dict[str, DataFrame], later: dict[str, DataFrame], store: TableStore) -> DataFrame:
+    """Compare two full exports of the raw tables by their stated keys and
+    store the differences as ``change_log``; returns it: table_name, key_value,
+    change, changed_columns."""
+    return store.replace("change_log", stack_tables([
+        changes(earlier[name], later[name], key).select(F.lit(name).alias("table_name"), "*") for name, key in KEYS]))
+
+
 def export_csv(tables: dict[str, DataFrame], root: str) -> DataFrame:
     """Write each table to ``root/<name>`` (replacing it) and count what reads back."""
     spark = next(iter(tables.values())).sparkSession
