@@ -73,6 +73,15 @@ def test_similar_sets_share_a_signature():
                 assert len(np.intersect1d(jaccard_join.signatures(grams), jaccard_join.signatures(other)))
 
 
+def test_large_sets_have_few_signatures():
+    rng = np.random.default_rng(3)
+    for size in (100, 200, 300, 500, 1000):
+        grams = np.unique(rng.integers(0, 2 ** 64, size, dtype=np.uint64))
+        # A quarter of the set for each band it needs; only sets near the end of a band need two.
+        bands = 1 + (size * 100 // 80 >= 1 << size.bit_length())
+        assert len(jaccard_join.signatures(grams)) <= bands * (size // 4 + 1)
+
+
 def test_similarity_groups_on_odd_rows(odd_documents):
     found = jaccard_join.similar_groups(odd_documents).collect()
     assert len(found) == odd_documents.count()
