@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# Files taken into one batch.  Each batch opens the whole state and reads the
+# stored tables it joins again, so a stream of many files needs large batches.
+BYTES_PER_BATCH = 1 << 30
+
 
-def file_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """Parquet files of ``folder`` as a stream, oldest first, a few files per batch."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+def file_stream(spark: SparkSession, folder: str, schema: StructType, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+    """Parquet files of ``folder`` as a stream, oldest first, in batches of about ``bytes_per_batch``."""
+    return (spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
             .option("latestFirst", False).parquet(folder))
 
 
@@ -27,20 +32,15 @@ def append_parquet(df: DataFrame, sink: str, checkpoint: str) -> None:
                .option("checkpointLocation", checkpoint))
 
 
-def upsert_batches(df: DataFrame, sink: str, checkpoint: str) -> None:
-    """Write each micro-batch of updated aggregate rows to ``sink/batch=<id>``.
+def append_sums(df: DataFrame, sums: Callable[[DataFrame], DataFrame], sink: str, checkpoint: str) -> DataFrame:
+    """Write ``sums`` of each micro-batch to ``sink/batch=<id>``; returns what all batches wrote.
 
-    Overwriting the batch's own folder makes a replayed batch idempotent;
-    :func:`latest_rows` then reads the newest version of every key.
+    ``df`` holds each row once, so the sums of the batches add up to those of
+    the whole stream and only the repeats need streaming state.  Overwriting
+    the batch's own folder makes a replayed batch idempotent.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch={batch_id}")
-
-    run_to_end(df.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint))
-
+        sums(batch).write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch={batch_id}")
 
-def latest_rows(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame:
-    """The newest row per key from the batch folders of :func:`upsert_batches`."""
-    rows = spark.read.parquet(sink)
-    w = Window.partitionBy(*keys).orderBy(F.desc("batch"))
-    return rows.withColumn("__r", F.row_number().over(w)).where(F.col("__r") == 1).drop("__r", "batch")
+    run_to_end(df.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint))
+    return df.sparkSession.read.parquet(sink).drop("batch")
