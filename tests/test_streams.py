@@ -60,3 +60,13 @@ def test_daily_revenue(spark, landed):
         found = lines.daily_revenue(spark, folder, schema, stored, f"{run}/sink", f"{run}/checkpoint")
     assert [tuple(r) for r in found.collect()] == [(date(2018, 1, 1), 2, 3, Decimal("23.00"))]
     assert batches_with_files(run) == 2
+
+
+def test_hourly_order_counts(spark, landed):
+    run, land = landed
+    for rows in ([order(1), order(2), order(1)], [order(1), order(2, 11), ("o9", *order(1)[1:])]):
+        folder, schema = land("orders", ORDER, rows)
+        found = orders.hourly_order_counts(spark, folder, schema, f"{run}/sink", f"{run}/checkpoint")
+    assert {tuple(r) for r in found.collect()} == {
+        (datetime(2018, 1, 1, 10), 2), (datetime(2018, 1, 2, 10), 1), (datetime(2018, 1, 2, 11), 1)}
+    assert batches_with_files(run) == 2
