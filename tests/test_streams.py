@@ -70,3 +70,13 @@ def test_hourly_order_counts(spark, landed):
     assert {tuple(r) for r in found.collect()} == {
         (datetime(2018, 1, 1, 10), 2), (datetime(2018, 1, 2, 10), 1), (datetime(2018, 1, 2, 11), 1)}
     assert batches_with_files(run) == 2
+
+
+def test_payment_reconciliation(spark, landed):
+    run, land = landed
+    for items, paid in (([line(1, "5.00"), line(2, "7.00")], [("o1", 1, "Card", Decimal("4.00"))]),
+                        ([line(1, "5.00")], [("o1", 2, "card", Decimal("2.00")), ("o1", 1, "card", Decimal("4.00"))])):
+        (a, a_schema), (b, b_schema) = land("items", LINE, items), land("payments", PAYMENT, paid)
+        found = lines.payment_reconciliation(spark, a, a_schema, b, b_schema, f"{run}/sink", f"{run}/checkpoint")
+    assert [tuple(r) for r in found.collect()] == [("o1", Decimal("6.00"), Decimal("6.00"), Decimal("0.00"), False)]
+    assert batches_with_files(run) == 2
