@@ -80,3 +80,12 @@ def test_payment_reconciliation(spark, landed):
         found = lines.payment_reconciliation(spark, a, a_schema, b, b_schema, f"{run}/sink", f"{run}/checkpoint")
     assert [tuple(r) for r in found.collect()] == [("o1", Decimal("6.00"), Decimal("6.00"), Decimal("0.00"), False)]
     assert batches_with_files(run) == 2
+
+
+@pytest.mark.parametrize("job", [orders.ingest_orders])
+def test_appends_of_orders(spark, landed, job):
+    run, land = landed
+    folder, schema = land("orders", ORDER, [order(1), order(2), order(1)])
+    found = job(spark, folder, schema, f"{run}/sink", f"{run}/checkpoint")
+    assert sorted(r.order_id for r in found.collect()) == ["o1", "o2"]
+    assert batches_with_files(run) == 1
