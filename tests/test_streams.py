@@ -82,7 +82,7 @@ def test_payment_reconciliation(spark, landed):
     assert batches_with_files(run) == 2
 
 
-@pytest.mark.parametrize("job", [orders.ingest_orders])
+@pytest.mark.parametrize("job", [orders.ingest_orders, orders.late_delivery_alerts])
 def test_appends_of_orders(spark, landed, job):
     run, land = landed
     folder, schema = land("orders", ORDER, [order(1), order(2), order(1)])
