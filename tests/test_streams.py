@@ -89,3 +89,17 @@ def test_appends_of_orders(spark, landed, job):
     found = job(spark, folder, schema, f"{run}/sink", f"{run}/checkpoint")
     assert sorted(r.order_id for r in found.collect()) == ["o1", "o2"]
     assert batches_with_files(run) == 1
+
+
+def test_appended_facts(spark, landed):
+    run, land = landed
+    stored = spark.createDataFrame([("o1", "c1", datetime(2018, 1, 1, 10)), ("o2", "c2", datetime(2018, 1, 2, 11))],
+                                   "order_id string, customer_id string, order_purchase_timestamp timestamp_ntz")
+    customers = spark.createDataFrame([("c1", 1), ("c2", 2)], "customer_id string, customer_key long")
+    products = spark.createDataFrame([("p1", 5)], "product_id string, product_key long")
+    for rows in ([line(1, "5.00"), line(2, "7.00"), line(1, "5.00")], [line(2, "7.00"), line(2, "8.00")]):
+        folder, schema = land("items", LINE, rows)
+        found = lines.fact_orders_append(spark, folder, schema, stored, customers, products, f"{run}/sink", f"{run}/checkpoint")
+    assert sorted((r.customer_key, r.product_key, r.total_revenue) for r in found.collect()) == [
+        (1, 5, Decimal("6.00")), (2, 5, Decimal("8.00")), (2, 5, Decimal("9.00"))]
+    assert batches_with_files(run) == 2
