@@ -90,3 +90,8 @@ def diff(spark_rows: list[tuple], duck_rows: list[tuple], limit: int = 5) -> lis
     for r in only_b[:limit]:
         problems.append(f"duckdb only: {r}")
     return problems
+
+
+def plan_of(df) -> str:
+    """The physical plan as text, for tests of what is moved between tasks."""
+    return df._jdf.queryExecution().executedPlan().toString()

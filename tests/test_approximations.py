@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import pytest
 
+from compare import plan_of
 from ordercraft.plans.cleaning import CleanTables
 from ordercraft.plans.customers import approx_distinct_buyers_by_month_job
 from ordercraft.plans.delivery import approx_delivery_day_quantiles_job, delivery_days, orders_with_state
@@ -60,3 +61,8 @@ def test_product_medians(spark, tables):
         values = [p[name] for p in rows if p[name] is not None and p[name] == p[name]]
         assert r.n == len(values)
         assert_rank(values, r.approx_median, 0.5)
+
+
+def test_sketches_are_kept_per_month_alone(spark, small_dir):
+    steps = [s for s in plan_of(approx_distinct_buyers_by_month_job(spark, small_dir)).splitlines() if "approx_count_distinct" in s]
+    assert steps and not any("order_id" in s for s in steps)
