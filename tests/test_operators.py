@@ -9,8 +9,9 @@ from collections import Counter
 
 import pytest
 
+from ordercraft.operators import graph
 from ordercraft.operators.aggregates import grouped_median
-from ordercraft.operators.graph import bipartite_components
+from ordercraft.operators.graph import bipartite_components, connected_components
 from ordercraft.operators.keys import surrogate_key
 from ordercraft.plans.quality import approx_heavy_sellers
 
@@ -97,3 +98,18 @@ def test_heavy_sellers_keep_every_heavy_and_no_light_seller(spark):
     for s, n in got.items():
         assert truth[s] >= 0.009 * m
         assert abs(n - truth[s]) <= 0.001 * m
+
+
+def test_only_the_right_side_is_searched_for_components(spark, monkeypatch):
+    searched = []
+
+    def record(edges, src, dst):
+        searched.extend(edges.select(src, dst).collect())
+        return connected_components(edges, src, dst)
+
+    monkeypatch.setattr(graph, "connected_components", record)
+    df = spark.createDataFrame([("p1", "s1"), ("p1", "s2"), ("p2", "s2"), ("s1", "s3"), (None, "s4")], "person string, seller string")
+    left, right = bipartite_components(df, "person", "seller")
+    assert {tuple(r) for r in left.collect()} == {("p1", "s1"), ("p2", "s1"), ("s1", "s3")}
+    assert {tuple(r) for r in right.collect()} == {("s1", "s1"), ("s2", "s1"), ("s3", "s3")}
+    assert {tuple(r) for r in searched} == {("s1", "s1"), ("s1", "s2"), ("s2", "s2"), ("s3", "s3")}
