@@ -11,6 +11,7 @@ Every model job has the same shape:
 4. return every entity with its label, split and score, so held-out quality
    is an ordinary query over the result (:func:`binary_auc`, :func:`rmse`).
 
+Feature rows are stored once, since fitting and scoring both read them.
 Training data is persisted (memory, then disk) only while the estimator
 iterates over it and released afterwards.
 """
@@ -36,6 +37,8 @@ from ordercraft.operators.sequence import previous_in_group, running_sums_in_gro
 from ordercraft.plans.cleaning import CleanTables
 from ordercraft.plans.customers import PERSON, PURCHASED, customer_rfm, person_orders
 from ordercraft.plans.geo import haversine_km, zip_centroids
+from ordercraft.session import new_run_folder
+from ordercraft.sources.store import TableStore
 
 TEST_PERCENT = 20
 REPEAT_WINDOW_DAYS = 90
@@ -60,9 +63,15 @@ def category_feature(col: str) -> Column:
     return F.coalesce(F.col(col).cast("string"), F.lit("unknown"))
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """Write rows that several steps read, so that their joins run once."""
+    return TableStore(df.sparkSession, new_run_folder(df.sparkSession, name)).replace("rows", df)
+
+
 def _prepare(df: DataFrame, categorical: list[str], numeric: list[str]) -> DataFrame:
-    return df.withColumns({**{c: numeric_feature(c) for c in numeric},
-                           **{c: category_feature(c) for c in categorical}})
+    """Stored rows with their features ready for :func:`feature_stages`."""
+    return _stored(df.withColumns({**{c: numeric_feature(c) for c in numeric},
+                                   **{c: category_feature(c) for c in categorical}}), "model-features")
 
 
 def feature_stages(categorical: list[str], numeric: list[str]) -> list:
@@ -233,10 +242,10 @@ def segment_persons(rfm: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 4
     ``max_iter``) over standardised recency, log frequency and log spend of
     an RFM table.  Segments are numbered 0..k-1 by rising mean log spend of
     their members (then by mean recency)."""
-    rfm = rfm.withColumns({
+    rfm = _stored(rfm.withColumns({
         "f_recency": F.col("recency_days").cast("double"),
         "f_frequency": F.log1p(F.col("frequency").cast("double")),
-        "f_monetary": F.log1p(F.col("monetary").cast("double"))})
+        "f_monetary": F.log1p(F.col("monetary").cast("double"))}), "person-features")
     stages = [VectorAssembler(inputCols=["f_recency", "f_frequency", "f_monetary"], outputCol="raw"),
               StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
               KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster")]
@@ -272,8 +281,8 @@ def review_text_sentiment(reviews: DataFrame, features: int = 1 << 18) -> DataFr
     digits tokens, Portuguese stop words removed, hashed term frequencies
     weighted by IDF).  Scores 4-5 are positive, 1-2 negative; score 3 is left
     out of training but still scored.  ``score`` is the positive probability."""
-    data = holdout_split(review_text(reviews), "review_id").withColumn(
-        "label", F.when(F.col("review_score") >= 4, 1.0).when(F.col("review_score") <= 2, 0.0))
+    data = _stored(holdout_split(review_text(reviews), "review_id").withColumn(
+        "label", F.when(F.col("review_score") >= 4, 1.0).when(F.col("review_score") <= 2, 0.0)), "review-texts")
     stages = [RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}]+", minTokenLength=2),
               StopWordsRemover(inputCol="tokens", outputCol="words",
                                stopWords=StopWordsRemover.loadDefaultStopWords("portuguese")),
