@@ -306,12 +306,11 @@ def purchase_snapshots(c: CleanTables, window_days: int = REPEAT_WINDOW_DAYS) ->
     label is null where the window reaches past the newest purchase in the
     data (the outcome is not yet known).  The order's own review and delivery
     come later, so they are no features."""
-    po = person_orders(c.orders, c.persons)
     value = c.items.groupBy("order_id").agg(F.sum(line_total()).cast("double").alias("order_value"))
     state = c.customer_states.join(c.persons, "customer_id").groupBy(PERSON) \
         .agg(F.min("customer_state").alias("customer_state"))
-    d = po.join(value, "order_id", "left")
-    d = running_sums_in_group(d, PERSON, PURCHASED, "order_id", {
+    po = _stored(person_orders(c.orders, c.persons).join(value, "order_id", "left"), "person-orders")
+    d = running_sums_in_group(po, PERSON, PURCHASED, "order_id", {
         "order_number": F.lit(1), "spend_to_date": F.coalesce(F.col("order_value"), F.lit(0.0))})
     d = previous_in_group(d, PERSON, PURCHASED, "order_id")
     # The next order is the previous one in reversed time: negate the
