@@ -12,6 +12,7 @@ import pytest
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
+from compare import plan_of
 from ordercraft.operators.sequence import running_sums_in_group
 from ordercraft.plans import models
 from ordercraft.plans.cleaning import CleanTables
@@ -171,3 +172,9 @@ def test_order_models_score_every_entity_once(spark, small_dir, odd_dir, which):
         for col in ("score", "repeat_probability"):
             if col in df.columns:
                 assert df.where((F.col(col) < 0) | (F.col(col) > 1) | F.col(col).isNull()).count() == 0
+
+
+def test_features_are_computed_once(spark):
+    """Fitting and scoring read stored rows, not the joins behind them."""
+    rows = spark.range(50).groupBy((F.col("id") % 7).alias("region")).agg(F.sum("id").alias("x"))
+    assert "Exchange" not in plan_of(models._prepare(rows, ["region"], ["x"]))
