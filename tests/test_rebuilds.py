@@ -10,6 +10,7 @@ import tempfile
 import pytest
 from pyspark.errors import AnalysisException
 
+from compare import plan_of
 from ordercraft.functions.time import parse_timestamp
 from ordercraft.operators.graph import connected_components
 from ordercraft.operators.keys import surrogate_key
@@ -89,3 +90,14 @@ def test_warehouse_from_csv_equals_the_one_from_tables(spark, odd_dir):
 
     with pytest.raises(AnalysisException):
         build_warehouse_from_csv(spark, f"{root}/nowhere", f"{root}/read")
+
+
+def test_only_copies_are_spread_again_for_their_keys(spark):
+    plan = plan_of(surrogate_key(spark.createDataFrame([("a",), ("b",), ("b",)], "id string"), "k"))
+    spread = plan[plan.index("REPARTITION_BY_COL"):]
+    assert "> 1)" in spread
+
+
+def test_stored_tables_take_little_space(spark):
+    table = TableStore(spark, tempfile.mkdtemp(prefix="ordercraft-space-")).replace("rows", spark.range(9))
+    assert all(name.endswith(".zstd.parquet") for name in table.inputFiles())
