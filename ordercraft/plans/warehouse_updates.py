@@ -26,13 +26,13 @@ from pyspark.sql import functions as F
 
 from ordercraft.operators.aggregates import with_scalars
 from ordercraft.operators.keys import surrogate_key
+from ordercraft.operators.profiling import row_digest
 from ordercraft.plans.cleaning import CleanTables
 from ordercraft.plans.warehouse import STAGING, dim_customers, dim_date, fact_orders, validate_warehouse
 from ordercraft.sources.store import TableStore
 
-# Column that finds the stored rows a batch's rows could repeat.
-BATCH_KEYS = {"stg_customers": "customer_id", "stg_orders": "order_id", "stg_order_items": "order_id",
-              "stg_payments": "order_id", "stg_reviews": "review_id", "stg_sellers": "seller_id"}
+# Staging tables that only grow.
+APPENDED = ("stg_customers", "stg_orders", "stg_order_items", "stg_payments", "stg_reviews", "stg_sellers")
 # Tables written whole by every load, in turn into one of two places.
 SNAPSHOTS = ("stg_products", "dim_products")
 REPORTED = ("dim_customers", "dim_products", "dim_date", "fact_orders")
@@ -74,10 +74,10 @@ class GrowingWarehouse:
         load = self.loads() + 1
         cleaned = CleanTables(SimpleNamespace(**batch))
         new, old = {}, {}
-        for name, key in BATCH_KEYS.items():
+        for name in APPENDED:
             rows = getattr(cleaned, STAGING[name])
             old[name] = self._before(name, load) if load > 1 else rows.limit(0)
-            new[name] = self._add(name, load, _unseen(rows, old[name], key))
+            new[name] = self._add(name, load, _unseen(rows, old[name]))
 
         delivery = _content_digest(batch["products"])
         repeated = load > 1 and not self.store.read("_loads").where(F.col("products") == delivery).isEmpty()
@@ -116,11 +116,11 @@ class GrowingWarehouse:
         self.store.replace(f"dim_products/{load % 2}", placed.join(keys, same).select("product_key", attributes["*"]))
 
 
-def _unseen(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """Distinct ``rows`` that ``stored`` lacks.  Stored rows are first reduced
-    to the keys of the batch, which keeps a small batch cheap."""
-    keys = rows.select(F.col(key).alias("__key")).distinct()
-    return rows.subtract(stored.join(keys, stored[key].eqNullSafe(keys["__key"]), "left_semi"))
+def _unseen(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Those of the distinct ``rows`` that ``stored`` lacks.  Only digests of
+    the stored rows are moved."""
+    known = stored.select(row_digest(stored).alias("__row"))
+    return rows.withColumn("__row", row_digest(rows)).join(known, "__row", "left_anti").drop("__row")
 
 
 def _continue_keys(numbered: DataFrame, key: str, stored: DataFrame) -> DataFrame:

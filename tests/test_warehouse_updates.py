@@ -6,6 +6,8 @@ import tempfile
 
 import pytest
 
+from compare import plan_of
+from ordercraft.plans import warehouse_updates
 from ordercraft.plans.cleaning import CleanTables
 from ordercraft.plans.warehouse import STAGING, Warehouse
 from ordercraft.plans.warehouse_updates import REPORTED, GrowingWarehouse
@@ -86,3 +88,11 @@ def test_an_interrupted_load_is_written_over(spark, loaded):
     assert grown.read("stg_orders").count() == before
     grown.load(batch)
     assert grown.read("stg_orders").count() == before
+
+
+def test_stored_rows_are_compared_by_digest(spark):
+    stored = spark.createDataFrame([(1, None), (2, "b")], "id long, city string")
+    rows = spark.createDataFrame([(1, None), (2, None), (3, "b")], "id long, city string")
+    new = warehouse_updates._unseen(rows, stored)
+    assert plan_of(new).count("Exchange") <= 2
+    assert sorted(r.id for r in new.collect()) == [2, 3]
