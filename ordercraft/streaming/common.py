@@ -7,8 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# Files taken into one batch.  Each batch opens the whole state and reads the
-# stored tables it joins again, so a stream of many files needs large batches.
+from ordercraft.operators.profiling import row_digest
+
+# Files taken into one batch.  Each batch reads the keys of all earlier ones and
+# the stored tables it joins again, so a stream of many files needs large batches.
 BYTES_PER_BATCH = 1 << 30
 
 
@@ -26,21 +28,45 @@ def run_to_end(writer) -> None:
         raise query.exception()
 
 
-def append_parquet(df: DataFrame, sink: str, checkpoint: str) -> None:
-    """Append rows to a Parquet folder with exactly-once file commits."""
-    run_to_end(df.writeStream.format("parquet").outputMode("append").option("path", sink)
-               .option("checkpointLocation", checkpoint))
+def store_new(batch: DataFrame, batch_id: int, keys: list[str], folder: str) -> DataFrame:
+    """Write one row for each value of ``keys`` that no earlier batch had to
+    ``folder/batch=<id>``, and return those rows.
+
+    What earlier batches wrote there says which values are known, however long
+    ago they came.  Overwriting the batch's own folder makes a replayed batch
+    idempotent.
+    """
+    def keyed(rows: DataFrame) -> DataFrame:
+        digest = row_digest(rows, keys)
+        return rows.withColumns({"__a": digest["a"], "__b": digest["b"]})
+
+    stored = batch.sparkSession.read.schema(batch.schema)
+    new = keyed(batch).dropDuplicates(["__a", "__b"])
+    if batch_id:
+        known = keyed(stored.parquet(*[f"{folder}/batch={i}" for i in range(batch_id)])).select("__a", "__b")
+        new = new.join(known, ["__a", "__b"], "left_anti")
+    new.drop("__a", "__b").write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+    return stored.parquet(f"{folder}/batch={batch_id}")
+
+
+def append_new(df: DataFrame, keys: list[str], sink: str, checkpoint: str) -> DataFrame:
+    """Append one row of the stream for each value of ``keys`` to ``sink``; returns all of them."""
+    run_to_end(df.writeStream.option("checkpointLocation", checkpoint)
+               .foreachBatch(lambda batch, batch_id: store_new(batch, batch_id, keys, sink.rstrip("/"))))
+    return df.sparkSession.read.parquet(sink).drop("batch")
 
 
-def append_sums(df: DataFrame, sums: Callable[[DataFrame], DataFrame], sink: str, checkpoint: str) -> DataFrame:
-    """Write ``sums`` of each micro-batch to ``sink/batch=<id>``; returns what all batches wrote.
+def append_results(df: DataFrame, result: Callable[[DataFrame], DataFrame], sink: str, checkpoint: str,
+                   keys: list[str] | None = None) -> DataFrame:
+    """Write ``result`` of each micro-batch to ``sink/batch=<id>``; returns what all batches wrote.
 
-    ``df`` holds each row once, so the sums of the batches add up to those of
-    the whole stream and only the repeats need streaming state.  Overwriting
-    the batch's own folder makes a replayed batch idempotent.
+    ``result`` gets each row (or each value of ``keys``) once in the whole
+    stream, so sums over the batches add up to those of the stream.  The rows
+    it got are kept beside the checkpoint's own files.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        sums(batch).write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch={batch_id}")
+        new = store_new(batch, batch_id, keys or batch.columns, f"{checkpoint.rstrip('/')}/rows")
+        result(new).write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch={batch_id}")
 
-    run_to_end(df.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint))
+    run_to_end(df.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
     return df.sparkSession.read.parquet(sink).drop("batch")

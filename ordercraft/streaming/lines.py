@@ -9,27 +9,26 @@ from pyspark.sql import functions as F
 from ordercraft.functions.money import MONEY_TOTAL, line_total
 from ordercraft.functions.text import normalize_lower
 from ordercraft.functions.time import date_key, parse_timestamp
-from ordercraft.streaming.common import BYTES_PER_BATCH, append_parquet, append_sums, file_stream
+from ordercraft.streaming.common import BYTES_PER_BATCH, append_results, file_stream
 
 
 def daily_revenue(spark: SparkSession, landing: str, schema, clean_orders: DataFrame, sink: str,
                   checkpoint: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """Running revenue per purchase day from a stream of raw lines.
 
-    Identical lines are dropped by streaming state (no watermark, so a line
-    is never lost for arriving late).  Each batch adds one row per (day,
-    order), which makes the distinct-order count exact; the final per-day
-    result rolls those rows up.
+    A line that arrived before is dropped, and none is lost for arriving late.
+    Each batch adds one row per (day, order), which makes the distinct-order
+    count exact; the final per-day result rolls those rows up.
     """
     purchases = clean_orders.where(F.col("order_purchase_timestamp").isNotNull()) \
         .select("order_id", F.col("order_purchase_timestamp").cast("date").alias("day")).distinct()
-    lines = file_stream(spark, landing, schema, bytes_per_batch).dropDuplicates()
+    lines = file_stream(spark, landing, schema, bytes_per_batch)
 
     def per_order(new: DataFrame) -> DataFrame:
         return new.join(purchases, "order_id").groupBy("day", "order_id") \
             .agg(F.count(F.lit(1)).alias("items"), F.coalesce(F.sum(line_total()), F.lit(0)).alias("revenue"))
 
-    added = append_sums(lines, per_order, sink, checkpoint)
+    added = append_results(lines, per_order, sink, checkpoint)
     final = added.groupBy("day", "order_id").agg(F.sum("items").alias("items"), F.sum("revenue").alias("revenue"))
     return final.groupBy("day").agg(F.count(F.lit(1)).cast("long").alias("orders"),
                                     F.sum("items").cast("long").alias("items"),
@@ -45,42 +44,43 @@ def fact_orders_append(spark: SparkSession, landing: str, schema, stored_orders:
                        dim_customers: DataFrame, dim_products: DataFrame, sink: str, checkpoint: str,
                        bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """Append fact rows for new lines, joined to the stored orders and the
-    stored dimensions (stream-static inner joins, keys from the stored
-    dimensions).  Cleaned lines that arrive again are dropped first."""
-    lines = clean_line_rows(file_stream(spark, landing, schema, bytes_per_batch)).dropDuplicates()
+    stored dimensions (inner joins, keys from the stored dimensions).  Cleaned
+    lines that arrive again are dropped first."""
     o = stored_orders.select("order_id", "customer_id", "order_purchase_timestamp")
-    facts = (lines.select("order_id", "product_id", "price", "freight_value")
-             .join(o, "order_id")
-             .join(dim_customers.select("customer_id", "customer_key"), "customer_id")
-             .join(dim_products.select("product_id", "product_key"), "product_id")
-             .select("order_id", "customer_key", "product_key",
-                     date_key("order_purchase_timestamp").alias("date_key"),
-                     "price", "freight_value", line_total().alias("total_revenue")))
-    append_parquet(facts, sink, checkpoint)
-    return spark.read.parquet(sink)
+
+    def facts(new: DataFrame) -> DataFrame:
+        return (new.select("order_id", "product_id", "price", "freight_value")
+                .join(o, "order_id")
+                .join(dim_customers.select("customer_id", "customer_key"), "customer_id")
+                .join(dim_products.select("product_id", "product_key"), "product_id")
+                .select("order_id", "customer_key", "product_key",
+                        date_key("order_purchase_timestamp").alias("date_key"),
+                        "price", "freight_value", line_total().alias("total_revenue")))
+
+    lines = clean_line_rows(file_stream(spark, landing, schema, bytes_per_batch))
+    return append_results(lines, facts, sink, checkpoint)
 
 
 def payment_reconciliation(spark: SparkSession, lines_landing: str, lines_schema, payments_landing: str,
                            payments_schema, sink: str, checkpoint: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """Reconcile two streams per order once both sides have been seen.
 
-    Each side drops its own repeated rows; both are mapped to one shape and
-    summed per order and batch.  The result has one row per order
-    seen on both sides, with both totals, the difference and a flag.
+    Both streams share their batches, in which each side drops its own repeated
+    rows and is summed per order.  The result has one row per order seen on
+    both sides, with both totals, the difference and a flag.
     """
-    lines = clean_line_rows(file_stream(spark, lines_landing, lines_schema, bytes_per_batch)).dropDuplicates() \
-        .select("order_id", F.coalesce(F.col("total_price"), F.lit(0)).cast(MONEY_TOTAL).alias("items"),
-                F.lit(None).cast(MONEY_TOTAL).alias("paid"))
+    lines = clean_line_rows(file_stream(spark, lines_landing, lines_schema, bytes_per_batch)).withColumn("is_line", F.lit(True))
     pays = file_stream(spark, payments_landing, payments_schema, bytes_per_batch) \
-        .withColumn("payment_type", normalize_lower("payment_type")).dropDuplicates() \
-        .select("order_id", F.lit(None).cast(MONEY_TOTAL).alias("items"),
-                F.col("payment_value").cast(MONEY_TOTAL).alias("paid"))
+        .withColumns({"payment_type": normalize_lower("payment_type"), "is_line": F.lit(False)})
 
     def per_order(new: DataFrame) -> DataFrame:
-        return new.groupBy("order_id").agg(F.sum("items").alias("items"), F.sum("paid").alias("paid"),
-                                           F.count("items").alias("line_rows"), F.count("paid").alias("payment_rows"))
+        items = F.when(F.col("is_line"), F.coalesce("total_price", F.lit(0))).cast(MONEY_TOTAL)
+        return new.groupBy("order_id").agg(
+            F.sum(items).alias("items"), F.sum(F.col("payment_value").cast(MONEY_TOTAL)).alias("paid"),
+            F.count(items).alias("line_rows"), F.count("payment_value").alias("payment_rows"))
 
-    final = append_sums(lines.unionByName(pays), per_order, sink, checkpoint).groupBy("order_id").agg(
+    both_sides = lines.unionByName(pays, allowMissingColumns=True)
+    final = append_results(both_sides, per_order, sink, checkpoint).groupBy("order_id").agg(
         F.sum("items").cast(MONEY_TOTAL).alias("items_total"), F.sum("paid").cast(MONEY_TOTAL).alias("payment_total"),
         F.sum("line_rows").alias("line_rows"), F.sum("payment_rows").alias("payment_rows"))
     both = final.where((F.col("line_rows") > 0) & (F.col("payment_rows") > 0))

@@ -43,6 +43,12 @@ def batches_with_files(run: str) -> int:
     return len(found)
 
 
+def state_stores(run: str) -> bool:
+    """Whether the stream keeps state stores, which every batch opens and
+    commits once per shuffle partition, however few rows it has."""
+    return os.path.exists(os.path.join(local_path(run), "checkpoint", "state"))
+
+
 def order(i: int, hour: int = 10) -> tuple:
     return f"o{i}", f"c{i}", f"2018-01-0{i} {hour}:30:00", "2018-02-10 00:00:00", "2018-02-01 00:00:00"
 
@@ -103,3 +109,14 @@ def test_appended_facts(spark, landed):
     assert sorted((r.customer_key, r.product_key, r.total_revenue) for r in found.collect()) == [
         (1, 5, Decimal("6.00")), (2, 5, Decimal("8.00")), (2, 5, Decimal("9.00"))]
     assert batches_with_files(run) == 2
+
+
+def test_hourly_counts_take_rows_however_late(spark, landed):
+    run, land = landed
+    late = ("o7", "c7", "2017-06-01 10:05:00", None, "2018-02-01 00:00:00")
+    for rows in ([order(1), order(2)], [late, order(1)], [late]):
+        folder, schema = land("orders", ORDER, rows)
+        found = orders.hourly_order_counts(spark, folder, schema, f"{run}/sink", f"{run}/checkpoint")
+    assert {tuple(r) for r in found.collect()} == {
+        (datetime(2018, 1, 1, 10), 1), (datetime(2018, 1, 2, 10), 1), (datetime(2017, 6, 1, 10), 1)}
+    assert not state_stores(run)
