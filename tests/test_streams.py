@@ -120,3 +120,14 @@ def test_hourly_counts_take_rows_however_late(spark, landed):
     assert {tuple(r) for r in found.collect()} == {
         (datetime(2018, 1, 1, 10), 1), (datetime(2018, 1, 2, 10), 1), (datetime(2017, 6, 1, 10), 1)}
     assert not state_stores(run)
+
+
+def test_payments_and_lines_are_recognised_across_batches(spark, landed):
+    run, land = landed
+    for items, paid in (([line(1, "5.00")], [("o1", 1, "card", None)]),
+                        ([line(1, "5.00"), line(1, "6.00")], [("o1", 1, "card", None), ("o1", 2, "card", Decimal("13.00"))]),
+                        ([line(1, "6.00")], [("o1", 2, " Card", Decimal("13.00"))])):
+        (a, a_schema), (b, b_schema) = land("items", LINE, items), land("payments", PAYMENT, paid)
+        found = lines.payment_reconciliation(spark, a, a_schema, b, b_schema, f"{run}/sink", f"{run}/checkpoint")
+    assert [tuple(r) for r in found.collect()] == [("o1", Decimal("13.00"), Decimal("13.00"), Decimal("0.00"), False)]
+    assert not state_stores(run)
