@@ -68,8 +68,11 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
     return TableStore(df.sparkSession, new_run_folder(df.sparkSession, name)).replace("rows", df)
 
 
-def _prepare(df: DataFrame, categorical: list[str], numeric: list[str]) -> DataFrame:
-    """Stored rows with their features ready for :func:`feature_stages`."""
+def _prepare(df: DataFrame, categorical: list[str], numeric: list[str], keep: list[str] | None = None) -> DataFrame:
+    """Stored rows with their features ready for :func:`feature_stages`, and
+    of the other columns only ``keep`` (default: all), so that joins move no others."""
+    if keep is not None:
+        df = df.select(*keep, *categorical, *numeric)
     return _stored(df.withColumns({**{c: numeric_feature(c) for c in numeric},
                                    **{c: category_feature(c) for c in categorical}}), "model-features")
 
@@ -185,7 +188,7 @@ def review_score_classifier(c: CleanTables) -> DataFrame:
         "days_late": F.greatest(F.col("delivery_delay_days"), F.lit(0)).cast("double")})
     data = holdout_split(reviews.join(facts, "order_id", "left"), "review_id") \
         .withColumn("label", (F.col("review_score") <= 2).cast("double"))
-    data = _prepare(data, REVIEW_CATEGORIES, REVIEW_NUMBERS)
+    data = _prepare(data, REVIEW_CATEGORIES, REVIEW_NUMBERS, ["review_id", "order_id", "review_score", "split", "label"])
     model = fit_on_train(data, feature_stages(REVIEW_CATEGORIES, REVIEW_NUMBERS)
                          + [LogisticRegression(maxIter=100, regParam=0.001)])
     return model.transform(data).select("review_id", "order_id", "review_score", "split", "label",
@@ -206,7 +209,7 @@ def late_delivery_classifier(c: CleanTables) -> DataFrame:
     Trained and scored on delivered orders (the only ones with a label)."""
     facts = order_facts(c).where(F.col("delivery_delay_days").isNotNull())
     data = holdout_split(facts, "order_id").withColumn("label", (F.col("delivery_delay_days") > 0).cast("double"))
-    data = _prepare(data, LATE_CATEGORIES, LATE_NUMBERS)
+    data = _prepare(data, LATE_CATEGORIES, LATE_NUMBERS, ["order_id", "split", "label"])
     model = fit_on_train(data, feature_stages(LATE_CATEGORIES, LATE_NUMBERS)
                          + [LogisticRegression(maxIter=100, regParam=0.001)])
     return model.transform(data).select("order_id", "split", "label", positive_probability().alias("score"),
@@ -224,7 +227,7 @@ def delivery_days_regression(c: CleanTables) -> DataFrame:
     weight, freight, seller and customer region and purchase season."""
     facts = order_facts(c).where(F.col("delivery_days").isNotNull())
     data = holdout_split(facts, "order_id").withColumn("label", F.col("delivery_days").cast("double"))
-    data = _prepare(data, DAYS_CATEGORIES, DAYS_NUMBERS)
+    data = _prepare(data, DAYS_CATEGORIES, DAYS_NUMBERS, ["order_id", "split", "label"])
     model = fit_on_train(data, feature_stages(DAYS_CATEGORIES, DAYS_NUMBERS)
                          + [LinearRegression(maxIter=100, regParam=0.01)])
     return model.transform(data).select("order_id", "split", "label", "prediction")

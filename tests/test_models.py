@@ -178,3 +178,12 @@ def test_features_are_computed_once(spark):
     """Fitting and scoring read stored rows, not the joins behind them."""
     rows = spark.range(50).groupBy((F.col("id") % 7).alias("region")).agg(F.sum("id").alias("x"))
     assert "Exchange" not in plan_of(models._prepare(rows, ["region"], ["x"]))
+
+
+def test_only_needed_columns_reach_the_stored_features(spark, small_dir, monkeypatch):
+    """Ids that no feature uses are not moved through the joins of the order facts."""
+    stored = []
+    keep = models._stored
+    monkeypatch.setattr(models, "_stored", lambda df, name: stored.append(df.columns) or keep(df, name))
+    models.late_delivery_classifier(CleanTables.load(spark, small_dir))
+    assert set(stored[0]) == {"order_id", "split", "label", *models.LATE_CATEGORIES, *models.LATE_NUMBERS}
