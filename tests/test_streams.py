@@ -131,3 +131,13 @@ def test_payments_and_lines_are_recognised_across_batches(spark, landed):
         found = lines.payment_reconciliation(spark, a, a_schema, b, b_schema, f"{run}/sink", f"{run}/checkpoint")
     assert [tuple(r) for r in found.collect()] == [("o1", Decimal("13.00"), Decimal("13.00"), Decimal("0.00"), False)]
     assert not state_stores(run)
+
+
+@pytest.mark.parametrize("job", [orders.ingest_orders, orders.late_delivery_alerts])
+def test_written_orders_are_recognised_after_restarts(spark, landed, job):
+    run, land = landed
+    for rows in ([order(1)], [order(2), order(1)], [order(1), order(2)]):
+        folder, schema = land("orders", ORDER, rows)
+        found = job(spark, folder, schema, f"{run}/sink", f"{run}/checkpoint")
+    assert sorted(r.order_id for r in found.collect()) == ["o1", "o2"]
+    assert not state_stores(run)
