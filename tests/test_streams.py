@@ -141,3 +141,16 @@ def test_written_orders_are_recognised_after_restarts(spark, landed, job):
         found = job(spark, folder, schema, f"{run}/sink", f"{run}/checkpoint")
     assert sorted(r.order_id for r in found.collect()) == ["o1", "o2"]
     assert not state_stores(run)
+
+
+def test_facts_are_appended_once_after_restarts(spark, landed):
+    run, land = landed
+    stored = spark.createDataFrame([("o1", "c1", datetime(2018, 1, 1, 10))],
+                                   "order_id string, customer_id string, order_purchase_timestamp timestamp_ntz")
+    customers = spark.createDataFrame([("c1", 1)], "customer_id string, customer_key long")
+    products = spark.createDataFrame([("p1", 5)], "product_id string, product_key long")
+    for rows in ([line(1, "5.00")], [line(1, "5.00"), line(1, "6.00")], [line(1, "6.00")]):
+        folder, schema = land("items", LINE, rows)
+        found = lines.fact_orders_append(spark, folder, schema, stored, customers, products, f"{run}/sink", f"{run}/checkpoint")
+    assert sorted(r.total_revenue for r in found.collect()) == [Decimal("6.00"), Decimal("7.00")]
+    assert not state_stores(run)
