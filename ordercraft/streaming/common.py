@@ -28,24 +28,29 @@ def run_to_end(writer) -> None:
         raise query.exception()
 
 
-def store_new(batch: DataFrame, batch_id: int, keys: list[str], folder: str) -> DataFrame:
+def store_new(batch: DataFrame, batch_id: int, keys: list[str], folder: str, used: list[str] | None = None) -> DataFrame:
     """Write one row for each value of ``keys`` that no earlier batch had to
     ``folder/batch=<id>``, and return those rows.
 
     What earlier batches wrote there says which values are known, however long
     ago they came.  Overwriting the batch's own folder makes a replayed batch
-    idempotent.
+    idempotent.  With ``used``, only these columns are moved and stored, next to
+    a digest of ``keys``, and later batches read nothing but the digests.
     """
     def keyed(rows: DataFrame) -> DataFrame:
         digest = row_digest(rows, keys)
         return rows.withColumns({"__a": digest["a"], "__b": digest["b"]})
 
-    stored = batch.sparkSession.read.schema(batch.schema)
-    new = keyed(batch).dropDuplicates(["__a", "__b"])
+    new = keyed(batch)
+    if used is not None:
+        new = new.select(*used, "__a", "__b")
+    stored = batch.sparkSession.read.schema(batch.schema if used is None else new.schema)
+    new = new.dropDuplicates(["__a", "__b"])
     if batch_id:
-        known = keyed(stored.parquet(*[f"{folder}/batch={i}" for i in range(batch_id)])).select("__a", "__b")
+        earlier = stored.parquet(*[f"{folder}/batch={i}" for i in range(batch_id)])
+        known = (keyed(earlier) if used is None else earlier).select("__a", "__b")
         new = new.join(known, ["__a", "__b"], "left_anti")
-    new.drop("__a", "__b").write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+    (new.drop("__a", "__b") if used is None else new).write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
     return stored.parquet(f"{folder}/batch={batch_id}")
 
 
@@ -56,16 +61,17 @@ def append_new(df: DataFrame, keys: list[str], sink: str, checkpoint: str) -> Da
     return df.sparkSession.read.parquet(sink).drop("batch")
 
 
-def append_results(df: DataFrame, result: Callable[[DataFrame], DataFrame], sink: str, checkpoint: str,
-                   keys: list[str] | None = None) -> DataFrame:
+def append_results(df: DataFrame, result: Callable[[DataFrame], DataFrame], used: list[str], sink: str,
+                   checkpoint: str) -> DataFrame:
     """Write ``result`` of each micro-batch to ``sink/batch=<id>``; returns what all batches wrote.
 
-    ``result`` gets each row (or each value of ``keys``) once in the whole
-    stream, so sums over the batches add up to those of the stream.  The rows
-    it got are kept beside the checkpoint's own files.
+    ``result`` gets each row once in the whole stream, so sums over the batches
+    add up to those of the stream.  Rows are told apart by all columns, but
+    ``result`` gets only those in ``used``, which are kept beside the
+    checkpoint's own files.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        new = store_new(batch, batch_id, keys or batch.columns, f"{checkpoint.rstrip('/')}/rows")
+        new = store_new(batch, batch_id, batch.columns, f"{checkpoint.rstrip('/')}/known", used)
         result(new).write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch={batch_id}")
 
     run_to_end(df.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))

@@ -28,7 +28,7 @@ def daily_revenue(spark: SparkSession, landing: str, schema, clean_orders: DataF
         return new.join(purchases, "order_id").groupBy("day", "order_id") \
             .agg(F.count(F.lit(1)).alias("items"), F.coalesce(F.sum(line_total()), F.lit(0)).alias("revenue"))
 
-    added = append_results(lines, per_order, sink, checkpoint)
+    added = append_results(lines, per_order, ["order_id", "price", "freight_value"], sink, checkpoint)
     final = added.groupBy("day", "order_id").agg(F.sum("items").alias("items"), F.sum("revenue").alias("revenue"))
     return final.groupBy("day").agg(F.count(F.lit(1)).cast("long").alias("orders"),
                                     F.sum("items").cast("long").alias("items"),
@@ -49,8 +49,7 @@ def fact_orders_append(spark: SparkSession, landing: str, schema, stored_orders:
     o = stored_orders.select("order_id", "customer_id", "order_purchase_timestamp")
 
     def facts(new: DataFrame) -> DataFrame:
-        return (new.select("order_id", "product_id", "price", "freight_value")
-                .join(o, "order_id")
+        return (new.join(o, "order_id")
                 .join(dim_customers.select("customer_id", "customer_key"), "customer_id")
                 .join(dim_products.select("product_id", "product_key"), "product_id")
                 .select("order_id", "customer_key", "product_key",
@@ -58,7 +57,7 @@ def fact_orders_append(spark: SparkSession, landing: str, schema, stored_orders:
                         "price", "freight_value", line_total().alias("total_revenue")))
 
     lines = clean_line_rows(file_stream(spark, landing, schema, bytes_per_batch))
-    return append_results(lines, facts, sink, checkpoint)
+    return append_results(lines, facts, ["order_id", "product_id", "price", "freight_value"], sink, checkpoint)
 
 
 def payment_reconciliation(spark: SparkSession, lines_landing: str, lines_schema, payments_landing: str,
@@ -80,7 +79,8 @@ def payment_reconciliation(spark: SparkSession, lines_landing: str, lines_schema
             F.count(items).alias("line_rows"), F.count("payment_value").alias("payment_rows"))
 
     both_sides = lines.unionByName(pays, allowMissingColumns=True)
-    final = append_results(both_sides, per_order, sink, checkpoint).groupBy("order_id").agg(
+    used = ["order_id", "is_line", "total_price", "payment_value"]
+    final = append_results(both_sides, per_order, used, sink, checkpoint).groupBy("order_id").agg(
         F.sum("items").cast(MONEY_TOTAL).alias("items_total"), F.sum("paid").cast(MONEY_TOTAL).alias("payment_total"),
         F.sum("line_rows").alias("line_rows"), F.sum("payment_rows").alias("payment_rows"))
     both = final.where((F.col("line_rows") > 0) & (F.col("payment_rows") > 0))

@@ -154,3 +154,12 @@ def test_facts_are_appended_once_after_restarts(spark, landed):
         found = lines.fact_orders_append(spark, folder, schema, stored, customers, products, f"{run}/sink", f"{run}/checkpoint")
     assert sorted(r.total_revenue for r in found.collect()) == [Decimal("6.00"), Decimal("7.00")]
     assert not state_stores(run)
+
+
+def test_only_used_columns_are_kept_of_known_rows(spark, landed):
+    run, land = landed
+    for rows in ([line(1, "5.00"), ("o1", 2, *line(1, "5.00")[2:])], [line(1, "5.00"), ("o1", 3, *line(1, "5.00")[2:])]):
+        (a, a_schema), (b, b_schema) = land("items", LINE, rows), land("payments", PAYMENT, [("o1", 1, "card", Decimal("18.00"))])
+        found = lines.payment_reconciliation(spark, a, a_schema, b, b_schema, f"{run}/sink", f"{run}/checkpoint")
+    assert [tuple(r) for r in found.collect()] == [("o1", Decimal("18.00"), Decimal("18.00"), Decimal("0.00"), False)]
+    assert not {"order_item_id", "product_id", "shipping_limit_date"} & set(spark.read.parquet(f"{run}/checkpoint/known").columns)
